@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linemill.operators import traffic as T
 from linemill.sources.sinks import sink_bucketed, sink_delimited
 from linemill.sources.tables import line_table
-from linemill.sources.text import scan_with_file_name
+from linemill.sources.text import read_lines
 
 TABLE = "flow_lines"
 
@@ -95,7 +95,7 @@ def flow_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: in
 
 
 def _read_traffic_folder(spark: SparkSession, input_path: str) -> DataFrame:
-    return T.classify_traffic(scan_with_file_name(spark, input_path))
+    return T.classify_traffic(read_lines(spark, input_path))
 
 
 def _write_rejected(classified: DataFrame, out: str) -> None:
@@ -173,7 +173,7 @@ def run_traffic_report(spark: SparkSession, input_path: str, output_root: str) -
         totals.unpersist()
     finally:
         classified.unpersist()
-    return spark.read.text(f"{root}/ranked")
+    return T.rank_in_buckets(T.with_bucket(T.traffic_totals(T.valid_traffic(_read_traffic_folder(spark, input_path)))))
 
 
 def _refuse_existing(spark: SparkSession, paths: list[str]) -> None:

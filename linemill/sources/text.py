@@ -47,3 +47,14 @@ def scan_with_file_name(spark: SparkSession, path: str, recursive: bool = False)
 def scan_delimited(lines: DataFrame, sep: str = "\t", line_col: str = "line") -> DataFrame:
     """Adds ``fields`` (ARRAY<STRING>, trailing empty fields dropped) and ``n`` (field count)."""
     return lines.withColumn("fields", split_fields(line_col, sep)).withColumn("n", F.size("fields"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line, ...)`` from a folder of text files or from a parquet line table.
+
+    A path ending in ``.parquet`` is read as a line table (``line_id, file_name, line``);
+    anything else is scanned as text with file names attached.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select("line_id", "file_name", "line")
+    return scan_with_file_name(spark, path)

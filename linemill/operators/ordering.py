@@ -12,22 +12,27 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def position_in_few_groups(
+def position_in_groups(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[str | Column],
     pos_col: str = "pos",
     partitions: int | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add the 1-based position of every row inside its group, ordered by ``order_cols``.
 
-    Meant for a handful of groups (such as five prefix buckets) holding many rows, where a
-    window partitioned by the group would sort each group in a single task. Instead the rows
-    are range-partitioned and sorted on ``(group, order)``, so every task holds one ordered
-    slice; a small table of (partition, group) -> first id and row count, bounded by
-    partitions x groups and therefore safe to broadcast, turns the per-partition row ids into
-    positions. ``order_cols`` must order the rows of a group totally (add tie-breakers), so a
-    retried task rebuilds the same slice in the same order. The result stays range-partitioned
+    A window partitioned by the group would sort each group inside one task, which stalls
+    when a group is huge (five prefix buckets, or one order holding a third of all lines).
+    Instead the rows are range-partitioned and sorted on ``(group, order)``, so a large group
+    is cut into ordered slices on several tasks. A small table keyed by (partition, group)
+    holds the slice's first row id and row count; a running sum over it gives each slice its
+    offset, and the offset plus the row id turns into the position. That table has at most
+    one row per group plus one per partition; with ``few_groups`` it is bounded by
+    partitions x groups and broadcast, otherwise adaptive execution picks the join.
+
+    Positions do not depend on the order of rows with equal keys, and a retried task
+    rebuilds the same slice, so the result is stable. The output stays range-partitioned
     and sorted, ready for an ordered write.
     """
     keys = [*_cols(group_cols), *_cols(order_cols)]
@@ -42,7 +47,7 @@ def position_in_few_groups(
     )
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
-    joined = ranged.join(F.broadcast(stats), on=["_part", *group_cols], how="inner")
+    joined = ranged.join(F.broadcast(stats) if few_groups else stats, on=["_part", *group_cols], how="inner")
     pos = (F.col("_offset") + F.col("_seq") - F.col("_first") + F.lit(1)).cast("int")
     return joined.withColumn(pos_col, pos).drop("_part", "_seq", "_first", "_offset")
 

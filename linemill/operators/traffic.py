@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linemill.functions.buckets import prefix_bucket
 from linemill.functions.fields import field, split_fields
 from linemill.functions.numbers import digits_or_null
-from linemill.operators.ordering import position_in_few_groups, top_k, top_k_per_group
+from linemill.operators.ordering import position_in_groups, top_k, top_k_per_group
 
 MIN_FIELDS = 5
 TOO_FEW_FIELDS = "too_few_fields"
@@ -86,8 +86,8 @@ def with_bucket(totals: DataFrame, mapping: dict[str, int] | None = None) -> Dat
 
 def rank_in_buckets(bucketed: DataFrame, partitions: int | None = None) -> DataFrame:
     """``bucket, pos, phone, up, down, total``: position by total descending, then phone."""
-    ranked = position_in_few_groups(
-        bucketed, ["bucket"], [F.desc("total"), F.asc("phone")], pos_col="pos", partitions=partitions
+    ranked = position_in_groups(
+        bucketed, ["bucket"], [F.desc("total"), F.asc("phone")], pos_col="pos", partitions=partitions, few_groups=True
     )
     return ranked.select("bucket", "pos", "phone", "up", "down", "total")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.fields import split_fields
+from linemill.operators.distinct import approx_distinct
 from linemill.operators.ordering import top_k
 
 SPACE = " "
@@ -100,19 +101,6 @@ def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.00
     return counts.filter(F.col("n") >= (F.lit(support - error / 2) * total))
 
 
-def approx_distinct_words_per_file(lines: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """``file_name, words``: estimated distinct non-empty tokens per file.
-
-    A HyperLogLog++ sketch per file gives the estimate; files whose estimate is under
-    ``exact_below`` are recounted exactly, which is cheap because their vocabularies are small.
-    """
-    words = nonempty_tokens(lines, ("file_name",))
-    approx = words.groupBy("file_name").agg(F.approx_count_distinct("word", rsd).alias("words"))
-    small = approx.filter(F.col("words") < exact_below).select("file_name")
-    exact = (
-        words.join(small, "file_name", "left_semi")
-        .distinct()
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("words"))
-    )
-    return approx.filter(F.col("words") >= exact_below).unionByName(exact)
+def approx_distinct_words_per_file(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """``file_name, words``: estimated distinct non-empty tokens per file (small files exact)."""
+    return approx_distinct(nonempty_tokens(lines, ("file_name",)), ["file_name"], "word", "words", rsd)

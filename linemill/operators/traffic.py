@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linemill.functions.buckets import prefix_bucket
 from linemill.functions.fields import field, split_fields
 from linemill.functions.numbers import digits_or_null
+from linemill.operators.distinct import approx_distinct
 from linemill.operators.ordering import position_in_groups, top_k, top_k_per_group
 
 MIN_FIELDS = 5
@@ -149,12 +150,9 @@ def distinct_line_totals(lines: DataFrame) -> DataFrame:
 
 
 def approx_distinct_phones(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``bucket, phones``: HyperLogLog++ estimate of distinct phones per bucket."""
-    return (
-        valid.withColumn("bucket", prefix_bucket(F.col("phone")))
-        .groupBy("bucket")
-        .agg(F.approx_count_distinct("phone", rsd).alias("phones"))
-    )
+    """``bucket, phones``: estimated distinct phones per bucket (small buckets exact)."""
+    bucketed = valid.select(prefix_bucket(F.col("phone")).alias("bucket"), "phone")
+    return approx_distinct(bucketed, ["bucket"], "phone", "phones", rsd)
 
 
 def approx_total_quantiles(bucketed: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -14,6 +14,7 @@ from linemill.functions.buckets import prefix_bucket
 from linemill.functions.fields import field, split_fields
 from linemill.functions.numbers import digits_or_null
 from linemill.operators.distinct import approx_distinct
+from linemill.operators.rows import keep_where
 from linemill.operators.ordering import position_in_groups, top_k, top_k_per_group
 
 MIN_FIELDS = 5
@@ -53,12 +54,13 @@ def classify_traffic(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def valid_traffic(classified: DataFrame) -> DataFrame:
     """Usable records: ``phone, up, down, ts`` plus the input columns."""
-    return classified.filter(F.col("reason").isNull()).drop("reason")
+    return keep_where(classified, F.col("reason").isNull()).drop("reason")
 
 
 def rejected_traffic(classified: DataFrame) -> DataFrame:
     """Unusable records with their reason, for a quarantine output."""
-    return classified.filter(F.col("reason").isNotNull()).drop("phone", "up", "down", "ts")
+    rejected = keep_where(classified.drop("phone", "up", "down", "ts"), F.col("reason").isNotNull())
+    return rejected
 
 
 def typed_traffic(classified: DataFrame) -> DataFrame:
@@ -78,6 +80,25 @@ def traffic_totals(valid: DataFrame) -> DataFrame:
     )
 
 
+def usable_totals(classified: DataFrame) -> DataFrame:
+    """``traffic_totals`` of the usable records of ``classify_traffic`` output.
+
+    Usability is folded into the aggregate (conditional sums, then phones with at least one
+    usable record), so the parse is not repeated by a filter in front of it.
+    """
+    ok = F.col("reason").isNull()
+    return (
+        classified.groupBy("phone")
+        .agg(
+            F.sum(F.when(ok, F.col("up"))).alias("up"),
+            F.sum(F.when(ok, F.col("down"))).alias("down"),
+            F.count_if(ok).alias("_usable"),
+        )
+        .filter(F.col("_usable") > 0)
+        .select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
+    )
+
+
 def with_bucket(totals: DataFrame, mapping: dict[str, int] | None = None) -> DataFrame:
     """Adds the prefix ``bucket`` of each phone."""
     return totals.withColumn("bucket", prefix_bucket(F.col("phone"), mapping)).select(
@@ -122,7 +143,7 @@ def hourly_totals(valid: DataFrame) -> DataFrame:
     """
     hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("ts")) / 3600) * 3600)
     return (
-        valid.filter(F.col("ts").isNotNull())
+        keep_where(valid, F.col("ts").isNotNull())
         .groupBy(hour.alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down"))
         .withColumn("total", F.col("up") + F.col("down"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linemill.functions.fields import field, split_fields
 from linemill.functions.numbers import digits_or_null
 from linemill.operators.ordering import top_k_per_group
+from linemill.operators.rows import keep_where
 
 FIXED_FIELDS = 9
 CATEGORY = 3
@@ -21,6 +22,11 @@ def classify_records(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_f", f).withColumn("kept", F.size("_f") >= FIXED_FIELDS)
 
 
+def kept_records(lines: DataFrame) -> DataFrame:
+    """Records with at least nine fields, each parsed once (input columns plus ``_f``)."""
+    return keep_where(classify_records(lines), "kept")
+
+
 def clean_line(f) -> F.Column:
     """Cleaned record text: spaces removed from the category, fields 0-8 tab-joined, related
     ids folded into one ``&``-joined field (absent when there are none)."""
@@ -37,8 +43,7 @@ def clean_line(f) -> F.Column:
 
 def clean_records(lines: DataFrame) -> DataFrame:
     """``line``: every record with at least nine fields, cleaned; shorter records are dropped."""
-    c = classify_records(lines)
-    return c.filter("kept").select(clean_line(F.col("_f")).alias("line"))
+    return kept_records(lines).select(clean_line(F.col("_f")).alias("line"))
 
 
 def categories(f) -> F.Column:
@@ -49,13 +54,13 @@ def categories(f) -> F.Column:
 
 def category_counts(lines: DataFrame) -> DataFrame:
     """``category, videos``: kept records listing each category, repeats counted."""
-    c = classify_records(lines).filter("kept")
+    c = kept_records(lines)
     return c.select(F.explode(categories(F.col("_f"))).alias("category")).groupBy("category").agg(F.count(F.lit(1)).alias("videos"))
 
 
 def related_links(lines: DataFrame) -> DataFrame:
     """``video_id, related``: distinct links from a kept record to its non-empty related ids."""
-    c = classify_records(lines).filter("kept")
+    c = kept_records(lines)
     related = F.filter(F.slice(F.col("_f"), FIXED_FIELDS + 1, F.lit(1 << 30)), lambda x: x != F.lit(""))
     return c.select(field(F.col("_f"), 0).alias("video_id"), F.explode(related).alias("related")).distinct()
 
@@ -67,7 +72,7 @@ def related_indegree(lines: DataFrame) -> DataFrame:
 
 def link_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(nodes(name), edges(src, dst))`` of the related-video graph, self-links dropped."""
-    c = classify_records(lines).filter("kept")
+    c = kept_records(lines)
     links = related_links(lines)
     edges = links.filter(F.col("video_id") != F.col("related")).select(F.col("video_id").alias("src"), F.col("related").alias("dst"))
     nodes = c.select(field(F.col("_f"), 0).alias("name")).unionByName(links.select(F.col("related").alias("name"))).distinct()
@@ -80,7 +85,7 @@ def top_views_per_category(lines: DataFrame, k: int = 10) -> DataFrame:
     A video's views is the largest among its records with a numeric view count, and it
     belongs to every category any of those records lists.
     """
-    c = classify_records(lines).filter("kept").withColumn("views", digits_or_null(field(F.col("_f"), VIEWS)))
+    c = kept_records(lines).withColumn("views", digits_or_null(field(F.col("_f"), VIEWS)))
     c = c.filter(F.col("views").isNotNull())
     per_video = c.select(field(F.col("_f"), 0).alias("video_id"), "views", categories(F.col("_f")).alias("cats"))
     views = per_video.groupBy("video_id").agg(F.max("views").alias("views"))

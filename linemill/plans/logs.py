@@ -9,6 +9,7 @@ from linemill.operators import graph as G
 from linemill.operators import urls as U
 from linemill.operators import videos as V
 from linemill.operators import weblog as W
+from linemill.operators.rows import keep_where
 from linemill.sources.sinks import sink_compressed, sink_delimited, sink_routed
 from linemill.sources.tables import line_table
 from linemill.sources.text import read_lines
@@ -117,5 +118,5 @@ def run_video_clean_job(spark: SparkSession, input_path: str, output_path: str)
     """Map-only cleaning: write cleaned records as text; return etl/success and etl/fail."""
     c = V.classify_records(read_lines(spark, input_path))
     counts = _counts(W.counters(c, "kept", "etl", "success", "fail"))
-    c.filter("kept").select(V.clean_line(F.col("_f")).alias("value")).write.mode("errorifexists").text(output_path)
+    keep_where(c, "kept").select(V.clean_line(F.col("_f")).alias("value")).write.mode("errorifexists").text(output_path)
     return counts

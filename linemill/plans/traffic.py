@@ -18,7 +18,7 @@ def _classified(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, root: str) -> DataFrame:
-    return T.traffic_totals(T.valid_traffic(_classified(spark, root)))
+    return T.usable_totals(_classified(spark, root))
 
 
 def flow_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +110,7 @@ def run_flow_totals_job(spark: SparkSession, input_path: str, output_path: str,
     """
     classified = _read_traffic_folder(spark, input_path).persist()
     try:
-        totals = T.traffic_totals(T.valid_traffic(classified))
+        totals = T.usable_totals(classified)
         sink_delimited(totals, output_path, cols=["phone", "up", "down", "total"])
         _write_rejected(classified, rejected_path or output_path.rstrip("/") + "_rejected")
         return _line_counts(classified)
@@ -130,7 +130,7 @@ def run_flow_totals_by_prefix_job(spark: SparkSession, input_path: str, output_p
     """Write per-phone totals into one ``bucket=N`` folder per non-empty prefix bucket, phone order."""
     classified = _read_traffic_folder(spark, input_path).persist()
     try:
-        bucketed = T.with_bucket(T.traffic_totals(T.valid_traffic(classified)))
+        bucketed = T.with_bucket(T.usable_totals(classified))
         sink_bucketed(bucketed, output_path, "bucket", ["phone", "up", "down", "total"], order_by=["phone"])
         _write_rejected(classified, rejected_path or output_path.rstrip("/") + "_rejected")
         return _line_counts(classified)
@@ -140,13 +140,13 @@ def run_flow_totals_by_prefix_job(spark: SparkSession, input_path: str, output_p
 
 def run_flow_sorted_by_prefix_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write ranked totals into one ``bucket=N`` folder per non-empty bucket, in position order."""
-    ranked = T.rank_in_buckets(T.with_bucket(T.traffic_totals(T.valid_traffic(_read_traffic_folder(spark, input_path)))))
+    ranked = T.rank_in_buckets(T.with_bucket(T.usable_totals(_read_traffic_folder(spark, input_path))))
     sink_bucketed(ranked, output_path, "bucket", ["phone", "up", "down", "total"], order_by=["pos"])
 
 
 def run_flow_top10_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write the ten largest distinct totals, tab-separated, in rank order."""
-    top = T.top_distinct_totals(T.traffic_totals(T.valid_traffic(_read_traffic_folder(spark, input_path))), 10)
+    top = T.top_distinct_totals(T.usable_totals(_read_traffic_folder(spark, input_path)), 10)
     sink_delimited(top, output_path, cols=["phone", "up", "down", "total"], order_by=["rank"])
 
 
@@ -161,7 +161,7 @@ def run_traffic_report(spark: SparkSession, input_path: str, output_root: str) -
     _refuse_existing(spark, [f"{root}/{p}" for p in parts])
     classified = _read_traffic_folder(spark, input_path).persist()
     try:
-        totals = T.traffic_totals(T.valid_traffic(classified)).persist()
+        totals = T.usable_totals(classified).persist()
         bucketed = T.with_bucket(totals)
         _write_rejected(classified, f"{root}/rejected")
         sink_delimited(totals, f"{root}/totals", cols=["phone", "up", "down", "total"])
@@ -173,7 +173,7 @@ def run_traffic_report(spark: SparkSession, input_path: str, output_root: str) -
         totals.unpersist()
     finally:
         classified.unpersist()
-    return T.rank_in_buckets(T.with_bucket(T.traffic_totals(T.valid_traffic(_read_traffic_folder(spark, input_path)))))
+    return T.rank_in_buckets(T.with_bucket(T.usable_totals(_read_traffic_folder(spark, input_path))))
 
 
 def _refuse_existing(spark: SparkSession, paths: list[str]) -> None:

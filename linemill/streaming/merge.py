@@ -71,7 +71,7 @@ def merge_flow_totals(spark: SparkSession, root: str, batch: DataFrame) -> bool:
     try:
         if fresh.limit(1).count() == 0:
             return False
-        delta = T.traffic_totals(T.valid_traffic(T.classify_traffic(fresh))).select("phone", "up", "down")
+        delta = T.usable_totals(T.classify_traffic(fresh)).select("phone", "up", "down")
         old = read_version(spark, root)
         rows = delta if old is None else old.select("phone", "up", "down").unionByName(delta)
         _commit(spark, root, T.traffic_totals(rows), all_names)

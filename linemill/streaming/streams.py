@@ -20,6 +20,7 @@ from linemill.operators import traffic as T
 from linemill.operators import urls as U
 from linemill.operators import videos as V
 from linemill.operators import weblog as W
+from linemill.operators.rows import keep_where
 from linemill.sources.text import decoded_file_name
 
 
@@ -65,7 +66,7 @@ def flow_totals_stream(spark: SparkSession, folder: str, out: str, checkpoint: s
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = T.classify_traffic(batch).persist()
-        T.traffic_totals(T.valid_traffic(classified)).write.mode("overwrite").parquet(_batch_path(out, "totals", batch_id))
+        T.usable_totals(classified).write.mode("overwrite").parquet(_batch_path(out, "totals", batch_id))
         T.rejected_traffic(classified).select("file_name", "line", "reason").write.mode("overwrite").parquet(
             _batch_path(out, "rejected", batch_id)
         )
@@ -112,7 +113,7 @@ def video_clean_stream(spark: SparkSession, folder: str, out: str, checkpoint: s
     """Cleaned records per batch under ``out/lines``; etl/success and etl/fail under ``out/counters``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         c = V.classify_records(batch).persist()
-        c.filter("kept").select(V.clean_line(F.col("_f")).alias("line")).write.mode("overwrite").parquet(
+        keep_where(c, "kept").select(V.clean_line(F.col("_f")).alias("line")).write.mode("overwrite").parquet(
             _batch_path(out, "lines", batch_id)
         )
         _counter_rows(c, "kept", "etl", "success", "fail").write.mode("overwrite").parquet(_batch_path(out, "counters", batch_id))
@@ -158,7 +159,8 @@ def flow_hourly_window_stream(
 
     Rows: ``hour_start, hour_end, lines, up, down, total``, appended by the file sink.
     """
-    valid = T.valid_traffic(T.classify_traffic(line_stream(spark, folder, files_per_batch))).filter(F.col("ts").isNotNull())
+    valid = T.valid_traffic(T.classify_traffic(line_stream(spark, folder, files_per_batch)))
+    valid = valid.filter(F.col("ts").isNotNull())
     hourly = (
         valid.withWatermark("ts", lateness)
         .groupBy(F.window("ts", "1 hour"))

@@ -25,13 +25,41 @@ def well_formed(line: Column, pattern: str = ACCESS_LINE) -> Column:
 
 
 def part(line: Column, name: str, pattern: str = ACCESS_LINE) -> Column:
-    """One field of a well-formed line (empty string when the line is not well-formed)."""
+    """One field of a well-formed line by regular expression (empty when not well-formed)."""
     return F.regexp_extract(line, pattern, GROUPS[name])
 
 
+def tokens(line: Column) -> Column:
+    """The first ten space-separated pieces of a line, the rest left in an eleventh.
+
+    On a line already known to be well-formed these are exactly ip, ident, user,
+    ``[dd/Mon/yyyy:HH:MM:SS``, ``+zzzz]``, ``"METHOD``, path, ``protocol"``, status and bytes,
+    because no field holds a space; one split is much cheaper than a regex per field.
+    """
+    return F.split(line, " ", 11)
+
+
+def token_ip(t: Column) -> Column:
+    return t[0]
+
+
+def token_path(t: Column) -> Column:
+    return t[6]
+
+
+def token_status(t: Column) -> Column:
+    return t[8]
+
+
+def token_time(t: Column) -> Column:
+    """The request time as an absolute TIMESTAMP (offset applied), NULL if it is no date."""
+    text = F.concat(F.substring(t[3], 2, 20), F.lit(" "), F.substring(t[4], 1, 5))
+    return F.try_to_timestamp(text, F.lit(TIME_FORMAT))
+
+
 def request_time(line: Column) -> Column:
-    """The bracketed time as an absolute TIMESTAMP (offset applied), NULL if it is no date."""
-    return F.try_to_timestamp(part(line, "time"), F.lit(TIME_FORMAT))
+    """The bracketed time of a well-formed line as an absolute TIMESTAMP, NULL if it is no date."""
+    return token_time(tokens(line))
 
 
 def hour_start(ts: Column) -> Column:

@@ -47,15 +47,16 @@ def needle_flags(lines: DataFrame, needle: str = OK_NEEDLE) -> DataFrame:
 def status_counts(lines: DataFrame) -> DataFrame:
     """``status, lines``: well-formed lines per status, plus a NULL status for all others."""
     ok = W.well_formed(F.col("line"), W.ACCESS_LINE_STRICT_BYTES)
-    status = F.when(ok, W.part(F.col("line"), "status", W.ACCESS_LINE_STRICT_BYTES))
+    status = F.when(ok, W.token_status(W.tokens(F.col("line"))))
     return lines.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("lines"))
 
 
 def requests(lines: DataFrame) -> DataFrame:
     """``ip, path, ts`` of every well-formed request line (ts NULL if the date is impossible)."""
     line = F.col("line")
+    t = W.tokens(line)
     return lines.filter(W.well_formed(line)).select(
-        W.part(line, "ip").alias("ip"), W.part(line, "path").alias("path"), W.request_time(line).alias("ts")
+        W.token_ip(t).alias("ip"), W.token_path(t).alias("path"), W.token_time(t).alias("ts")
     )
 
 

@@ -31,7 +31,7 @@ def classify_traffic(lines: DataFrame, line_col: str = "line") -> DataFrame:
     digit-only, else NULL.
     """
     f = split_fields(F.col(line_col), "\t")
-    parsed = lines.withColumn("_f", f).withColumn("_n", F.size("_f"))
+    parsed = lines.withColumn("_f", f).withColumn("_n", F.coalesce(F.size("_f"), F.lit(0)))
     up = digits_or_null(field("_f", -3))
     down = digits_or_null(field("_f", -2))
     parsed = (

@@ -63,8 +63,16 @@ def rejected_traffic(classified: DataFrame) -> DataFrame:
     return rejected
 
 
-def typed_traffic(classified: DataFrame) -> DataFrame:
-    """``line_id, ts, phone, up, down, total`` for every usable record."""
+def typed_traffic(classified: DataFrame, strict: bool = False) -> DataFrame:
+    """``line_id, ts, phone, up, down, total`` for every usable record.
+
+    With ``strict`` the query fails at the first unusable record it meets (the error names
+    the line and the reason) instead of leaving it out.
+    """
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("unusable traffic line "), F.col("line_id").cast("string"), F.lit(": "), F.col("reason")))
+        checked = classified.withColumn("up", F.when(F.col("reason").isNull(), F.col("up")).otherwise(failure.cast("bigint")))
+        return checked.select("line_id", "ts", "phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
     return valid_traffic(classified).select(
         "line_id", "ts", "phone", "up", "down", (F.col("up") + F.col("down")).alias("total")
     )

@@ -36,6 +36,7 @@ JOBS = {
     "pack-files": (files.pack_files, ["folder", "output"]),
     "decompress-files": (files.run_decompress_files, ["folder", "output"]),
     "compress-dataset": (files.compress_dataset, ["input", "output"]),
+    "decompress-dataset": (files.decompress_dataset, ["input", "output"]),
 }
 
 

@@ -152,6 +152,15 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hp).toUri().toString()
 
 
+def decompress_dataset(spark: SparkSession, src: str, out: str) -> None:
+    """Rewrite the text lines under ``src`` as plain text in ``out``.
+
+    Each file's codec is chosen by its extension, so a folder may mix codecs; lines are
+    preserved, not bytes.
+    """
+    spark.read.text(src).write.mode("errorifexists").text(out)
+
+
 def compress_dataset(spark: SparkSession, src: str, out: str, codec: str = "bzip2") -> None:
     """Rewrite the text lines under ``src`` into ``out`` compressed with ``codec``.
 

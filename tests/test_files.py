@@ -80,6 +80,15 @@ def test_compress_round_trip(spark, scratch, codec, ext):
     assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(["a", "", "b b", "ä", "last"])
 
 
+def test_decompress_dataset_mixed_codecs(spark, scratch):
+    src = os.path.join(scratch, "in")
+    _make(src, {"a.log.gz": gzip.compress(b"x\ny\n"), "b.log.bz2": bz2.compress(b"z\n"), "c.log": b"w\n"})
+    out = os.path.join(scratch, "plain")
+    FS.decompress_dataset(spark, src, out)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["w", "x", "y", "z"]
+    assert not any(n.endswith((".gz", ".bz2")) for n in os.listdir(out))
+
+
 def test_file_names_are_decoded(spark, scratch):
     src = os.path.join(scratch, "in")
     _make(src, {"a b+c%d é.txt": b"x\ny\n", "plain.txt": b"\n"})

@@ -68,6 +68,13 @@ def test_totals_golden(spark):
     assert len(reasons) == 7
 
 
+def test_strict_typed_parse_fails_on_bad_line(spark):
+    classified = T.classify_traffic(_lines(spark, RAW[:5]))
+    assert T.typed_traffic(classified, strict=True).count() == 5
+    with pytest.raises(Exception, match="unusable traffic line 5: bad_up"):
+        T.typed_traffic(T.classify_traffic(_lines(spark, RAW[:6])), strict=True).collect()
+
+
 def test_ranking_and_top(spark):
     totals = T.traffic_totals(T.valid_traffic(T.classify_traffic(_lines(spark, RAW))))
     ranked = [(r.bucket, r.pos, r.phone) for r in T.rank_in_buckets(T.with_bucket(totals)).collect()]

@@ -28,6 +28,25 @@ def build_session(app: str = "linemill", master: str | None = None, conf: dict |
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for a cluster run over ``input_bytes`` of input on ``cores`` task slots.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, so every task's share
+    fits in executor memory and spills rarely; adaptive execution starts from that many shuffle
+    partitions, coalesces small ones and splits skewed ones; streaming state lives in RocksDB
+    instead of the JVM heap.
+    """
+    shuffle = max(cores * 2, -(-input_bytes // partition_bytes))
+    return {
+        **DEFAULT_CONF,
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 4),
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder reliable checkpoints go to.
 

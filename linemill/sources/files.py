@@ -67,12 +67,21 @@ def scan_whole_files(spark: SparkSession, folder: str, glob: str | None = None)
     return files.unionByName(empty)
 
 
-def pack_files(spark: SparkSession, folder: str, out: str, containers: int = 1) -> None:
-    """Pack every file below ``folder`` into ``containers`` SequenceFiles of path -> bytes.
+# Bytes of packed files per SequenceFile container when the count is derived from the input.
+CONTAINER_BYTES = 1 << 30
+
+
+def pack_files(spark: SparkSession, folder: str, out: str, containers: int | None = None) -> None:
+    """Pack every file below ``folder`` into SequenceFiles of path -> bytes.
 
     Records are range-partitioned and sorted by path, so each container holds a path range in
-    order and together they are in path order. Fails if ``out`` exists.
+    order and together they are in path order. Without ``containers`` there is one container
+    per ``CONTAINER_BYTES`` of input (one for a folder smaller than that), so a large folder
+    is not funnelled through a single writing task. Fails if ``out`` exists.
     """
+    if containers is None:
+        total = file_inventory(spark, folder).agg(F.sum("length")).first()[0] or 0
+        containers = max(1, -(-total // CONTAINER_BYTES))
     files = scan_whole_files(spark, folder).repartitionByRange(containers, "path").sortWithinPartitions("path")
     files.rdd.map(lambda r: (r["path"], bytearray(r["content"]))).saveAsSequenceFile(out)
 

@@ -165,3 +165,17 @@ def test_order_jobs(spark, scratch):
     orders.run_order_product_merge_job(spark, src, out)
     assert _read_text_folder(out) == ["o1\tkettle\t1", "o3\tkettle\t3", "o2\tlamp\t2"]
     assert _read_text_folder(out + "_rejected") == ["order.txt\to5\t01\tx"]
+
+
+def test_pack_splits_large_folders_into_ordered_containers(spark, scratch):
+    src = os.path.join(scratch, "in")
+    files = {f"d{i % 3}/f{i:03d}.bin": bytes([i % 256]) * (i + 1) for i in range(40)}
+    _make(src, files)
+    out = os.path.join(scratch, "packed")
+    FS.pack_files(spark, src, out, containers=4)
+    parts = sorted(n for n in os.listdir(out) if n.startswith("part-"))
+    assert len(parts) == 4
+    ranges = [[r.path for r in FS.read_packed(spark, os.path.join(out, p)).collect()] for p in parts]
+    assert all(paths == sorted(paths) for paths in ranges)
+    assert [p for paths in ranges for p in paths] == sorted(files)
+    assert {r.path: bytes(r.content) for r in FS.read_packed(spark, out).collect()} == files

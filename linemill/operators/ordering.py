@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -31,9 +32,12 @@ def position_in_groups(
     one row per group plus one per partition; with ``few_groups`` it is bounded by
     partitions x groups and broadcast, otherwise adaptive execution picks the join.
 
-    Positions do not depend on the order of rows with equal keys, and a retried task
-    rebuilds the same slice, so the result is stable. The output stays range-partitioned
-    and sorted, ready for an ordered write.
+    Both the offset table and the rows must see the very same slices: the range bounds are
+    sampled from the data, and two separately planned exchanges could sample differently.
+    The sorted slices are therefore persisted (memory and disk) and read by both; a lost
+    cached block is rebuilt from the same exchange, and positions do not depend on the order
+    of rows with equal keys, so the result is stable. The output stays range-partitioned and
+    sorted, ready for an ordered write.
     """
     keys = [*_cols(group_cols), *_cols(order_cols)]
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
@@ -41,6 +45,7 @@ def position_in_groups(
         ranged.sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     stats = ranged.groupBy("_part", *group_cols).agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")

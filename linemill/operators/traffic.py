@@ -122,6 +122,25 @@ def rank_in_buckets(bucketed: DataFrame, partitions: int | None = None) -> DataF
     return ranked.select("bucket", "pos", "phone", "up", "down", "total")
 
 
+def bucket_summary(classified: DataFrame) -> DataFrame:
+    """``bucket, phones, lines, up, down, total``: usable traffic summed per prefix bucket.
+
+    Lines are summed per phone first (partial aggregates absorb hot phones), then the
+    per-phone rows per bucket.
+    """
+    ok = F.col("reason").isNull()
+    per_phone = (
+        classified.groupBy("phone")
+        .agg(F.count_if(ok).alias("lines"), F.sum(F.when(ok, F.col("up"))).alias("up"), F.sum(F.when(ok, F.col("down"))).alias("down"))
+        .filter(F.col("lines") > 0)
+    )
+    return (
+        per_phone.groupBy(prefix_bucket(F.col("phone")).alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("phones"), F.sum("lines").alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down"))
+        .withColumn("total", F.col("up") + F.col("down"))
+    )
+
+
 def top_distinct_totals(totals: DataFrame, n: int = 10) -> DataFrame:
     """``rank, phone, up, down, total`` for the ``n`` largest distinct totals.
 

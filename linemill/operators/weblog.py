@@ -60,6 +60,20 @@ def requests(lines: DataFrame) -> DataFrame:
     )
 
 
+def error_share_per_hour(lines: DataFrame) -> DataFrame:
+    """``hour_start, requests, errors, error_share``: well-formed requests per request hour and
+    how many of them got a server error (status 5xx)."""
+    line = F.col("line")
+    t = W.tokens(line)
+    reqs = lines.filter(W.well_formed(line)).select(W.token_time(t).alias("ts"), W.token_status(t).alias("status"))
+    return (
+        reqs.filter(F.col("ts").isNotNull())
+        .groupBy(W.hour_start(F.col("ts")).alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").startswith("5")).alias("errors"))
+        .withColumn("error_share", F.col("errors") / F.col("requests"))
+    )
+
+
 def top_paths(reqs: DataFrame, n: int = 20) -> DataFrame:
     """``rank, path, hits``: the ``n`` most requested paths, ties by path."""
     hits = reqs.groupBy("path").agg(F.count(F.lit(1)).alias("hits"))

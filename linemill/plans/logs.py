@@ -54,6 +54,10 @@ def approx_distinct_ips_per_hour(spark: SparkSession, root: str) -> DataFrame:
     return W.approx_ips_per_hour(W.requests(line_table(spark, root, WEB_LOG)))
 
 
+def log_error_share_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    return W.error_share_per_hour(line_table(spark, root, WEB_LOG))
+
+
 def run_log_token_flags_job(spark: SparkSession, input_path: str, output_path: str) -> dict:
     """Write ``token<TAB>flag`` globally sorted by token; return the logValid counters."""
     flags = W.token_flags(read_lines(spark, input_path))

@@ -51,6 +51,11 @@ def flow_top_phones_per_prefix(spark: SparkSession, root: str) -> DataFrame:
     return T.top_phones_per_bucket(T.with_bucket(_totals(spark, root)), 3)
 
 
+def flow_bucket_summary(spark: SparkSession, root: str) -> DataFrame:
+    """``bucket, phones, lines, up, down, total`` per prefix bucket."""
+    return T.bucket_summary(_classified(spark, root))
+
+
 def flow_bad_records(spark: SparkSession, root: str) -> DataFrame:
     """``line_id, file_name, line, reason`` for every unusable record."""
     return T.rejected_traffic(_classified(spark, root)).select("line_id", "file_name", "line", "reason")

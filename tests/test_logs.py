@@ -22,6 +22,7 @@ QUERIES = {
     "log_status_counts": P.log_status_counts,
     "log_top_paths": P.log_top_paths,
     "log_hits_per_ip_hour": P.log_hits_per_ip_hour,
+    "log_error_share_per_hour": P.log_error_share_per_hour,
     "url_route_job": P.url_route,
     "url_host_counts": P.url_host_counts,
     "video_records_clean_job": P.video_records_clean,

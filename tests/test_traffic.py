@@ -22,6 +22,7 @@ QUERIES = {
     "flow_hourly_totals": P.flow_hourly,
     "flow_duplicate_lines": P.flow_duplicates,
     "flow_totals_distinct_lines": P.flow_distinct_line_totals,
+    "flow_bucket_summary": P.flow_bucket_summary,
 }
 
 

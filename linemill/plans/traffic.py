@@ -103,8 +103,27 @@ def _read_traffic_folder(spark: SparkSession, input_path: str) -> DataFrame:
     return T.classify_traffic(read_lines(spark, input_path))
 
 
-def _write_rejected(classified: DataFrame, out: str) -> None:
+def _write_rejected(classified: DataFrame, out: str) -> int:
+    """Write unusable lines (file name, reason, line) to ``out``; returns how many there were.
+
+    The count is read back from the written folder, so the input is not cached or scanned a
+    third time just to count.
+    """
     sink_delimited(T.rejected_traffic(classified), out, cols=["file_name", "reason", "line"])
+    return classified.sparkSession.read.text(out).count()
+
+
+def _totals_with_lines(classified: DataFrame) -> DataFrame:
+    """Per-phone totals plus ``_lines`` (usable lines of the phone), persisted: one row per
+    phone, far smaller than the input, and reused by every output of a job."""
+    ok = F.col("reason").isNull()
+    totals = (
+        classified.groupBy("phone")
+        .agg(F.sum(F.when(ok, F.col("up"))).alias("up"), F.sum(F.when(ok, F.col("down"))).alias("down"), F.count_if(ok).alias("_lines"))
+        .filter(F.col("_lines") > 0)
+        .withColumn("total", F.col("up") + F.col("down"))
+    )
+    return totals.persist()
 
 
 def run_flow_totals_job(spark: SparkSession, input_path: str, output_path: str, rejected_path: str | None = None) -> dict:
@@ -113,34 +132,26 @@ def run_flow_totals_job(spark: SparkSession, input_path: str, output_path: str,
     Unusable lines go, with file name and reason, to ``rejected_path`` (default: a
     ``_rejected`` folder next to the output). Returns accepted and rejected line counts.
     """
-    classified = _read_traffic_folder(spark, input_path).persist()
+    classified = _read_traffic_folder(spark, input_path)
+    totals = _totals_with_lines(classified)
     try:
-        totals = T.usable_totals(classified)
         sink_delimited(totals, output_path, cols=["phone", "up", "down", "total"])
-        _write_rejected(classified, rejected_path or output_path.rstrip("/") + "_rejected")
-        return _line_counts(classified)
+        rejected = _write_rejected(classified, rejected_path or output_path.rstrip("/") + "_rejected")
+        return {"accepted": totals.agg(F.sum("_lines")).first()[0] or 0, "rejected": rejected}
     finally:
-        classified.unpersist()
-
-
-def _line_counts(classified: DataFrame) -> dict:
-    row = classified.agg(
-        F.count_if(F.col("reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    ).first()
-    return {"accepted": row["accepted"], "rejected": row["rejected"]}
+        totals.unpersist()
 
 
 def run_flow_totals_by_prefix_job(spark: SparkSession, input_path: str, output_path: str, rejected_path: str | None = None) -> dict:
     """Write per-phone totals into one ``bucket=N`` folder per non-empty prefix bucket, phone order."""
-    classified = _read_traffic_folder(spark, input_path).persist()
+    classified = _read_traffic_folder(spark, input_path)
+    totals = _totals_with_lines(classified)
     try:
-        bucketed = T.with_bucket(T.usable_totals(classified))
-        sink_bucketed(bucketed, output_path, "bucket", ["phone", "up", "down", "total"], order_by=["phone"])
-        _write_rejected(classified, rejected_path or output_path.rstrip("/") + "_rejected")
-        return _line_counts(classified)
+        sink_bucketed(T.with_bucket(totals), output_path, "bucket", ["phone", "up", "down", "total"], order_by=["phone"])
+        rejected = _write_rejected(classified, rejected_path or output_path.rstrip("/") + "_rejected")
+        return {"accepted": totals.agg(F.sum("_lines")).first()[0] or 0, "rejected": rejected}
     finally:
-        classified.unpersist()
+        totals.unpersist()
 
 
 def run_flow_sorted_by_prefix_job(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -158,26 +169,25 @@ def run_flow_top10_job(spark: SparkSession, input_path: str, output_path: str) -
 def run_traffic_report(spark: SparkSession, input_path: str, output_root: str) -> DataFrame:
     """Totals, bucketed totals, in-bucket ranking and top ten under four sub-folders of ``output_root``.
 
-    Lines are parsed once and set aside once (``rejected``); every sub-folder must be new.
-    Returns the in-bucket ranking.
+    The input is parsed for the per-phone totals once (persisted, one row per phone) and all
+    four outputs derive from them; unusable lines are set aside once, under ``rejected``.
+    Every sub-folder must be new. Returns the in-bucket ranking.
     """
     root = output_root.rstrip("/")
     parts = ["totals", "by_prefix", "ranked", "top10", "rejected"]
     _refuse_existing(spark, [f"{root}/{p}" for p in parts])
-    classified = _read_traffic_folder(spark, input_path).persist()
+    classified = _read_traffic_folder(spark, input_path)
+    cached = _totals_with_lines(classified)
+    totals = cached.drop("_lines")
     try:
-        totals = T.usable_totals(classified).persist()
-        bucketed = T.with_bucket(totals)
         _write_rejected(classified, f"{root}/rejected")
         sink_delimited(totals, f"{root}/totals", cols=["phone", "up", "down", "total"])
+        bucketed = T.with_bucket(totals)
         sink_bucketed(bucketed, f"{root}/by_prefix", "bucket", ["phone", "up", "down", "total"], order_by=["phone"])
-        ranked = T.rank_in_buckets(bucketed)
-        sink_bucketed(ranked, f"{root}/ranked", "bucket", ["phone", "up", "down", "total"], order_by=["pos"])
-        top = T.top_distinct_totals(totals, 10)
-        sink_delimited(top, f"{root}/top10", cols=["phone", "up", "down", "total"], order_by=["rank"])
-        totals.unpersist()
+        sink_bucketed(T.rank_in_buckets(bucketed), f"{root}/ranked", "bucket", ["phone", "up", "down", "total"], order_by=["pos"])
+        sink_delimited(T.top_distinct_totals(totals, 10), f"{root}/top10", cols=["phone", "up", "down", "total"], order_by=["rank"])
     finally:
-        classified.unpersist()
+        cached.unpersist()
     return T.rank_in_buckets(T.with_bucket(T.usable_totals(_read_traffic_folder(spark, input_path))))
 
 

@@ -179,3 +179,12 @@ def test_pack_splits_large_folders_into_ordered_containers(spark, scratch):
     assert all(paths == sorted(paths) for paths in ranges)
     assert [p for paths in ranges for p in paths] == sorted(files)
     assert {r.path: bytes(r.content) for r in FS.read_packed(spark, out).collect()} == files
+
+
+def test_flow_totals_job_counts_lines(spark, scratch):
+    src = os.path.join(scratch, "flow")
+    _make(src, {"f.log": b"1\t13600000001\tx\ty\t1\t2\t200\n2\t13600000001\tx\ty\t3\t4\t200\nbad\n\n"})
+    out = os.path.join(scratch, "totals")
+    counts = traffic.run_flow_totals_job(spark, src, out)
+    assert counts == {"accepted": 2, "rejected": 2}
+    assert _read_text_folder(out) == ["13600000001\t4\t6\t10"]

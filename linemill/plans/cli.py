@@ -10,6 +10,8 @@ import argparse
 import json
 import sys
 
+from pyspark.sql import SparkSession
+
 from linemill.plans import graph, logs, orders, text, traffic
 from linemill.session import build_session
 from linemill.sources import files
@@ -50,7 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     func, names = JOBS[args.job]
     if len(args.paths) != len(names):
         parser.error(f"{args.job} takes {' '.join(names)}")
-    spark = build_session(f"linemill-{args.job}")
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(f"linemill-{args.job}")
     kwargs = {}
     if args.strict:
         kwargs["strict"] = True
@@ -64,7 +67,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"{args.job} failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
     return 0
 
 

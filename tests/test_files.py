@@ -188,3 +188,21 @@ def test_flow_totals_job_counts_lines(spark, scratch):
     counts = traffic.run_flow_totals_job(spark, src, out)
     assert counts == {"accepted": 2, "rejected": 2}
     assert _read_text_folder(out) == ["13600000001\t4\t6\t10"]
+
+
+def test_command_line_jobs_and_exit_status(spark, scratch):
+    from linemill.plans import cli
+
+    src = os.path.join(scratch, "docs")
+    _make(src, {"a.txt": b"b a b\n"})
+    out = os.path.join(scratch, "wc")
+    assert cli.main(["word-count", src, out]) == 0
+    assert sorted(_read_text_folder(out)) == ["a\t1", "b\t2"]
+    assert cli.main(["word-count", src, out]) == 1
+    orders_dir, catalog_dir = os.path.join(scratch, "orders"), os.path.join(scratch, "catalog")
+    _make(orders_dir, {"order-1.txt": b"o1\t01\t1\no2\t09\t2\n"})
+    _make(catalog_dir, {"pd.txt": b"01\tkettle\n"})
+    assert cli.main(["order-lookup-join", orders_dir, catalog_dir, os.path.join(scratch, "strict"), "--strict"]) == 1
+    assert not os.path.exists(os.path.join(scratch, "strict"))
+    assert cli.main(["order-lookup-join", orders_dir, catalog_dir, os.path.join(scratch, "joined")]) == 0
+    assert _read_text_folder(os.path.join(scratch, "joined")) == ["o1\tkettle\t1", "o2\t\t2"]

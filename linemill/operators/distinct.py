@@ -19,11 +19,15 @@ def approx_distinct(
 
     The sketch is a partial aggregate, so each task ships one fixed-size sketch per group
     however hot the group is. Groups estimated under ``exact_below`` are recounted exactly
-    from only their own rows (a semi-join with the small groups, then a distinct count).
+    from only their own rows (a semi-join with the small groups, then a distinct count);
+    when no group is that small the input is not read a second time. The estimates (one row
+    per group) are cached for the check and the result.
     """
     groups = list(group_cols)
-    approx = df.groupBy(*groups).agg(F.approx_count_distinct(value_col, rsd).alias(out_col))
+    approx = df.groupBy(*groups).agg(F.approx_count_distinct(value_col, rsd).alias(out_col)).persist()
     small = approx.filter(F.col(out_col) < exact_below).select(*groups)
+    if small.limit(1).count() == 0:
+        return approx
     exact = (
         df.select(*groups, value_col)
         .join(small, groups, "left_semi")

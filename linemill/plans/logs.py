@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators import graph as G
@@ -119,8 +119,13 @@ def video_related_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_video_clean_job(spark: SparkSession, input_path: str, output_path: str) -> dict:
-    """Map-only cleaning: write cleaned records as text; return etl/success and etl/fail."""
+    """Map-only cleaning: write cleaned records as text; return etl/success and etl/fail.
+
+    The counters are observed on the rows as they stream through the write, so the job reads
+    its input once and has no shuffle or sort.
+    """
     c = V.classify_records(read_lines(spark, input_path))
-    counts = _counts(W.counters(c, "kept", "etl", "success", "fail"))
-    keep_where(c, "kept").select(V.clean_line(F.col("_f")).alias("value")).write.mode("errorifexists").text(output_path)
-    return counts
+    seen = Observation("etl")
+    observed = c.observe(seen, F.count_if(F.col("kept")).alias("success"), F.count_if(~F.col("kept")).alias("fail"))
+    keep_where(observed, "kept").select(V.clean_line(F.col("_f")).alias("value")).write.mode("errorifexists").text(output_path)
+    return {("etl", name): n for name, n in seen.get.items()}

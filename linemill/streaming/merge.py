@@ -103,16 +103,35 @@ def read_inverted_index(spark: SparkSession, root: str) -> DataFrame:
     return X.inverted_index(read_version(spark, root))
 
 
+CATALOG_SCHEMA = "pid string, pname string, line_id bigint"
+
+
 def merge_catalog(spark: SparkSession, root: str, batch: DataFrame) -> bool:
-    """Merge catalog lines (``line_id, file_name, line``) into ``pid, pname, line_id``, the
-    line with the larger ``line_id`` winning, so replaying a batch changes nothing."""
+    """Merge catalog lines (``line_id, file_name, line``) into the product table at ``root``.
+
+    The stored table is merged into, not rewritten: only lines it does not hold yet are
+    appended (the committer publishes them at once or not at all), and each pid resolves to
+    its line with the largest ``line_id`` when read. Replaying a batch appends nothing.
+    Returns whether rows were added.
+    """
     incoming = catalog(batch).select("pid", "pname", "line_id")
-    old = read_version(spark, root)
-    rows = incoming if old is None else old.unionByName(incoming)
-    latest = rows.groupBy("pid").agg(F.max_by(F.struct("pname", "line_id"), "line_id").alias("r"))
-    _commit(spark, root, latest.select("pid", "r.pname", "r.line_id"), None)
-    return True
+    rows_path = f"{root.rstrip('/')}/rows"
+    fs, hp, _ = _fs(spark, rows_path)
+    if fs.exists(hp):
+        stored = spark.read.schema(CATALOG_SCHEMA).parquet(rows_path)
+        incoming = incoming.join(stored.select("line_id"), "line_id", "left_anti")
+    incoming = incoming.persist()
+    try:
+        if incoming.limit(1).count() == 0:
+            return False
+        incoming.write.mode("append").parquet(rows_path)
+        return True
+    finally:
+        incoming.unpersist()
 
 
 def read_catalog_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_version(spark, root).select("pid", "pname", "line_id")
+    """``pid, pname, line_id``: each pid's stored line with the largest ``line_id``."""
+    rows = spark.read.schema(CATALOG_SCHEMA).parquet(f"{root.rstrip('/')}/rows")
+    latest = rows.groupBy("pid").agg(F.max_by(F.struct("pname", "line_id"), "line_id").alias("r"))
+    return latest.select("pid", "r.pname", "r.line_id")

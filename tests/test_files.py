@@ -206,3 +206,12 @@ def test_command_line_jobs_and_exit_status(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "strict"))
     assert cli.main(["order-lookup-join", orders_dir, catalog_dir, os.path.join(scratch, "joined")]) == 0
     assert _read_text_folder(os.path.join(scratch, "joined")) == ["o1\tkettle\t1", "o2\t\t2"]
+
+
+def test_video_clean_job_counts_in_one_pass(spark, scratch):
+    src = os.path.join(scratch, "videos")
+    _make(src, {"v.txt": "v1\tu 1\t2\tArts & Crafts\t4\t5\t6\t7\t8\tr1\tr2\nv2\tu\n".encode()})
+    out = os.path.join(scratch, "clean")
+    counts = logs.run_video_clean_job(spark, src, out)
+    assert counts == {("etl", "success"): 1, ("etl", "fail"): 1}
+    assert _read_text_folder(out) == ["v1\tu 1\t2\tArts&Crafts\t4\t5\t6\t7\t8\tr1&r2"]

@@ -1,14 +1,17 @@
 """Tables merged in place, one batch of input files at a time.
 
-A table lives in a folder of versions ``v=<n>``; each version is written completely and
-marked done by the committer's ``_SUCCESS`` file, and readers use the highest done version.
-A merge that stops midway leaves only an unmarked folder, so the table is either as before
-or fully merged. (With a transactional table format such as Delta Lake this would be one
-``MERGE INTO``; the version folders give the same guarantees on plain parquet.)
+Every table here is published by the output committer's ``_SUCCESS`` marker, written last:
+readers ignore a folder without it, so a merge that stops midway leaves the table as it was.
+Traffic totals and the catalog are merged without rewriting what is stored (per-batch
+partial sums, appended catalog lines, both resolved when read); the per-file term counts of
+the inverted index are replaced file by file, so they are kept as versions ``v=<n>``. (With a
+transactional table format such as Delta Lake each merge would be one ``MERGE INTO``.)
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,47 +44,56 @@ def read_version(spark: SparkSession, root: str, part: str = "table") -> DataFra
     return None if v is None else spark.read.parquet(f"{root.rstrip('/')}/v={v}/{part}")
 
 
-def _commit(spark: SparkSession, root: str, table: DataFrame, files: DataFrame | None) -> int:
+def _commit(spark: SparkSession, root: str, table: DataFrame) -> int:
     v = (current_version(spark, root) or 0) + 1
-    base = f"{root.rstrip('/')}/v={v}"
-    if files is not None:
-        files.write.mode("overwrite").parquet(f"{base}/files")
-    table.write.mode("overwrite").parquet(f"{base}/table")
+    table.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={v}/table")
     return v
 
 
-def _new_files(spark: SparkSession, root: str, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """(rows of files not merged yet, names of all merged files after this batch, merged before)."""
-    merged = read_version(spark, root, "files")
-    names = batch.select("file_name").distinct()
-    fresh_names = names if merged is None else names.join(merged, "file_name", "left_anti")
-    fresh_rows = batch.join(fresh_names, "file_name", "left_semi")
-    all_names = fresh_names if merged is None else merged.unionByName(fresh_names)
-    return fresh_rows, all_names, merged
+def _committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the batches under ``root/batches`` whose sums were committed."""
+    fs, hp, jvm = _fs(spark, f"{root.rstrip('/')}/batches")
+    if not fs.exists(hp):
+        return []
+    done = []
+    for status in fs.listStatus(hp):
+        path = status.getPath()
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "sums/_SUCCESS")):
+            done.append(path.toString())
+    return sorted(done)
 
 
 def merge_flow_totals(spark: SparkSession, root: str, batch: DataFrame) -> bool:
     """Add a batch of traffic files (``file_name, line``) to the per-phone totals at ``root``.
 
-    Files merged before are skipped, so re-running a batch changes nothing. Returns whether a
-    new version was written.
+    The stored table is merged into without being rewritten: the batch's per-phone partial
+    sums and the names of its files are written under a new batch folder, files first and
+    sums last, and only folders whose sums were committed count. Existing phones gain the
+    batch's sums and new phones appear when the table is read; files merged before are
+    skipped, so re-running a batch changes nothing. Returns whether a batch was added.
     """
-    fresh, all_names, _ = _new_files(spark, root, batch)
-    fresh = fresh.persist()
+    batches = _committed_batches(spark, root)
+    names = batch.select("file_name").distinct()
+    if batches:
+        merged = spark.read.parquet(*[f"{b}/files" for b in batches])
+        names = names.join(merged, "file_name", "left_anti")
+    names = names.persist()
     try:
-        if fresh.limit(1).count() == 0:
+        if names.limit(1).count() == 0:
             return False
-        delta = T.usable_totals(T.classify_traffic(fresh)).select("phone", "up", "down")
-        old = read_version(spark, root)
-        rows = delta if old is None else old.select("phone", "up", "down").unionByName(delta)
-        _commit(spark, root, T.traffic_totals(rows), all_names)
+        fresh = batch.join(names, "file_name", "left_semi")
+        target = f"{root.rstrip('/')}/batches/{len(batches):09d}-{uuid.uuid4().hex[:8]}"
+        names.write.parquet(f"{target}/files")
+        T.usable_totals(T.classify_traffic(fresh)).select("phone", "up", "down").write.parquet(f"{target}/sums")
         return True
     finally:
-        fresh.unpersist()
+        names.unpersist()
 
 
 def read_flow_totals_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_version(spark, root).select("phone", "up", "down", "total")
+    """``phone, up, down, total`` over all committed batches."""
+    sums = spark.read.parquet(*[f"{b}/sums" for b in _committed_batches(spark, root)])
+    return T.traffic_totals(sums)
 
 
 def merge_term_counts(spark: SparkSession, root: str, batch: DataFrame) -> bool:
@@ -95,7 +107,7 @@ def merge_term_counts(spark: SparkSession, root: str, batch: DataFrame) -> bool:
     if old is not None:
         old = old.join(batch.select("file_name").distinct(), "file_name", "left_anti")
     rows = counts if old is None else old.unionByName(counts)
-    _commit(spark, root, rows, None)
+    _commit(spark, root, rows)
     return True
 
 

@@ -25,6 +25,7 @@ JOBS = {
     "flow-by-prefix": (traffic.run_flow_totals_by_prefix_job, ["input", "output"]),
     "flow-ranked": (traffic.run_flow_sorted_by_prefix_job, ["input", "output"]),
     "flow-top10": (traffic.run_flow_top10_job, ["input", "output"]),
+    "flow-typed": (traffic.run_flow_typed_job, ["input", "output"]),
     "traffic-report": (traffic.run_traffic_report, ["input", "output_root"]),
     "order-lines": (orders.run_order_lines_by_price_job, ["input", "output"]),
     "order-merge-join": (orders.run_order_product_merge_job, ["input", "output"]),
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="linemill", description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("paths", nargs="+")
-    parser.add_argument("--strict", action="store_true", help="order-lookup-join: fail on a pid without product")
+    parser.add_argument("--strict", action="store_true", help="order-lookup-join, flow-typed: fail on the first unmatched or unusable line")
     parser.add_argument("--codec", default=None, help="log-non200, compress-dataset: compression codec")
     args = parser.parse_args(argv)
     func, names = JOBS[args.job]

@@ -154,6 +154,24 @@ def run_flow_totals_by_prefix_job(spark: SparkSession, input_path: str, output_p
         totals.unpersist()
 
 
+def run_flow_typed_job(
+    spark: SparkSession, input_path: str, output_path: str, rejected_path: str | None = None, strict: bool = False
+) -> int:
+    """Write usable records as typed parquet (``ts, phone, up, down, total`` and, for a line
+    table input, ``line_id``); unusable lines go with their reason to ``rejected_path``.
+
+    With ``strict`` the job fails at the first unusable line and writes nothing else.
+    Returns the number of rejected lines.
+    """
+    classified = _read_traffic_folder(spark, input_path)
+    if "line_id" not in classified.columns:
+        classified = classified.withColumn("line_id", F.lit(None).cast("bigint"))
+    T.typed_traffic(classified, strict=strict).write.mode("errorifexists").parquet(output_path)
+    if strict:
+        return 0
+    return _write_rejected(classified, rejected_path or output_path.rstrip("/") + "_rejected")
+
+
 def run_flow_sorted_by_prefix_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write ranked totals into one ``bucket=N`` folder per non-empty bucket, in position order."""
     ranked = T.rank_in_buckets(T.with_bucket(T.usable_totals(_read_traffic_folder(spark, input_path))))

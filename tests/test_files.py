@@ -215,3 +215,14 @@ def test_video_clean_job_counts_in_one_pass(spark, scratch):
     counts = logs.run_video_clean_job(spark, src, out)
     assert counts == {("etl", "success"): 1, ("etl", "fail"): 1}
     assert _read_text_folder(out) == ["v1\tu 1\t2\tArts&Crafts\t4\t5\t6\t7\t8\tr1&r2"]
+
+
+def test_flow_typed_job_sets_aside_or_fails(spark, scratch):
+    src = os.path.join(scratch, "flow")
+    _make(src, {"f.log": b"1772323200000\t13600000001\tx\ty\t1\t2\t200\nbad line\n"})
+    out = os.path.join(scratch, "typed")
+    assert traffic.run_flow_typed_job(spark, src, out) == 1
+    rows = spark.read.parquet(out).collect()
+    assert [(r.phone, r.up, r.down, r.total) for r in rows] == [("13600000001", 1, 2, 3)]
+    with pytest.raises(Exception, match="unusable traffic line"):
+        traffic.run_flow_typed_job(spark, src, os.path.join(scratch, "strict"), strict=True)

@@ -70,7 +70,10 @@ def typed_traffic(classified: DataFrame, strict: bool = False) -> DataFrame:
     the line and the reason) instead of leaving it out.
     """
     if strict:
-        failure = F.raise_error(F.concat(F.lit("unusable traffic line "), F.col("line_id").cast("string"), F.lit(": "), F.col("reason")))
+        where = [F.coalesce(F.col("line_id").cast("string"), F.lit("?"))]
+        if "file_name" in classified.columns:
+            where += [F.lit(" of "), F.coalesce(F.col("file_name"), F.lit("?"))]
+        failure = F.raise_error(F.concat(F.lit("unusable traffic line "), *where, F.lit(": "), F.col("reason")))
         checked = classified.withColumn("up", F.when(F.col("reason").isNull(), F.col("up")).otherwise(failure.cast("bigint")))
         return checked.select("line_id", "ts", "phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
     return valid_traffic(classified).select(

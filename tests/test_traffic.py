@@ -72,7 +72,7 @@ def test_totals_golden(spark):
 def test_strict_typed_parse_fails_on_bad_line(spark):
     classified = T.classify_traffic(_lines(spark, RAW[:5]))
     assert T.typed_traffic(classified, strict=True).count() == 5
-    with pytest.raises(Exception, match="unusable traffic line 5: bad_up"):
+    with pytest.raises(Exception, match="unusable traffic line 5 of f.log: bad_up"):
         T.typed_traffic(T.classify_traffic(_lines(spark, RAW[:6])), strict=True).collect()
 
 

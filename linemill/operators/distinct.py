@@ -1,4 +1,4 @@
-"""Distinct counts per group: a HyperLogLog++ sketch, with small groups recounted exactly."""
+"""Distinct counts per group: a HyperLogLog sketch, with small groups recounted exactly."""
 
 from __future__ import annotations
 
@@ -10,23 +10,32 @@ from pyspark.sql import functions as F
 # Groups whose estimate falls below this are recounted exactly: a sketch's collisions cost
 # whole units there, which is a large relative error, while the exact count is cheap.
 EXACT_BELOW = 200
+# log2 of the sketch's register count: 2**14 registers give about 0.8% standard error.
+LG_REGISTERS = 14
 
 
 def approx_distinct(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    out_col: str,
+    lg_registers: int = LG_REGISTERS,
+    exact_below: int = EXACT_BELOW,
 ) -> DataFrame:
     """``(*group_cols, out_col)``: estimated distinct ``value_col`` per group.
 
-    The sketch is a partial aggregate, so each task ships one fixed-size sketch per group
-    however hot the group is. Groups estimated under ``exact_below`` are recounted exactly
+    The sketch (Apache DataSketches HLL, kept as a compact binary buffer rather than one
+    aggregation field per register) is a partial aggregate, so each task ships one bounded
+    sketch per group however hot the group is. Groups estimated under ``exact_below`` are recounted exactly
     from only their own rows (a semi-join with the small groups, then a distinct count);
     when no group is that small the input is not read a second time. The estimates (one row
     per group) are cached for the check and the result.
     """
     groups = list(group_cols)
-    approx = df.groupBy(*groups).agg(F.approx_count_distinct(value_col, rsd).alias(out_col)).persist()
+    sketch = F.hll_sketch_agg(F.col(value_col), lg_registers)
+    approx = df.groupBy(*groups).agg(F.hll_sketch_estimate(sketch).alias(out_col)).persist()
     small = approx.filter(F.col(out_col) < exact_below).select(*groups)
-    if small.limit(1).count() == 0:
+    if approx.agg(F.count_if(F.col(out_col) < exact_below)).first()[0] == 0:
         return approx
     exact = (
         df.select(*groups, value_col)

@@ -101,6 +101,6 @@ def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.00
     return counts.filter(F.col("n") >= (F.lit(support - error / 2) * total))
 
 
-def approx_distinct_words_per_file(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words_per_file(lines: DataFrame) -> DataFrame:
     """``file_name, words``: estimated distinct non-empty tokens per file (small files exact)."""
-    return approx_distinct(nonempty_tokens(lines, ("file_name",)), ["file_name"], "word", "words", rsd)
+    return approx_distinct(nonempty_tokens(lines, ("file_name",)), ["file_name"], "word", "words")

@@ -192,18 +192,16 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 def distinct_line_totals(lines: DataFrame) -> DataFrame:
     """Per-phone totals after keeping one row per distinct line text.
 
-    Lines are parsed first and only usable ones are de-duplicated, so the exchange carries
-    the line and three parsed values and is spread by line, not by (possibly hot) phone.
+    The bare line is de-duplicated first (a key-only aggregate, partial before the shuffle,
+    spread by line rather than by a possibly hot phone); only distinct lines are parsed.
     """
-    valid = valid_traffic(classify_traffic(lines.select("line")))
-    distinct = valid.select("line", "phone", "up", "down").dropDuplicates(["line"])
-    return traffic_totals(distinct)
+    return usable_totals(classify_traffic(lines.select("line").distinct()))
 
 
-def approx_distinct_phones(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_phones(valid: DataFrame) -> DataFrame:
     """``bucket, phones``: estimated distinct phones per bucket (small buckets exact)."""
     bucketed = valid.select(prefix_bucket(F.col("phone")).alias("bucket"), "phone")
-    return approx_distinct(bucketed, ["bucket"], "phone", "phones", rsd)
+    return approx_distinct(bucketed, ["bucket"], "phone", "phones")
 
 
 def approx_total_quantiles(bucketed: DataFrame, accuracy: int = 10000) -> DataFrame:

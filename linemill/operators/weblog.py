@@ -89,7 +89,7 @@ def hits_per_ip_hour(reqs: DataFrame) -> DataFrame:
     )
 
 
-def approx_ips_per_hour(reqs: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_ips_per_hour(reqs: DataFrame) -> DataFrame:
     """``hour_start, ips``: estimated distinct addresses per request hour (small hours exact)."""
     hours = reqs.filter(F.col("ts").isNotNull()).select(W.hour_start(F.col("ts")).alias("hour_start"), "ip")
-    return approx_distinct(hours, ["hour_start"], "ip", "ips", rsd)
+    return approx_distinct(hours, ["hour_start"], "ip", "ips")

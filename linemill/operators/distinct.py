@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Groups whose estimate falls below this are recounted exactly: a sketch's collisions cost
@@ -21,6 +21,7 @@ def approx_distinct(
     out_col: str,
     lg_registers: int = LG_REGISTERS,
     exact_below: int = EXACT_BELOW,
+    where: Column | None = None,
 ) -> DataFrame:
     """``(*group_cols, out_col)``: estimated distinct ``value_col`` per group.
 
@@ -29,11 +30,25 @@ def approx_distinct(
     sketch per group however hot the group is. Groups estimated under ``exact_below`` are recounted exactly
     from only their own rows (a semi-join with the small groups, then a distinct count);
     when no group is that small the input is not read a second time. The estimates (one row
-    per group) are cached for the check and the result.
+    per group) are cached for the check and the result. With ``where``, only rows meeting it
+    count, folded into the aggregate so an expensive parse feeding it runs once per row.
     """
     groups = list(group_cols)
-    sketch = F.hll_sketch_agg(F.col(value_col), lg_registers)
-    approx = df.groupBy(*groups).agg(F.hll_sketch_estimate(sketch).alias(out_col)).persist()
+    if where is not None:
+        # rows failing ``where`` feed NULL to the sketch, which ignores it; groups without any
+        # qualifying row are dropped after the aggregate
+        value = F.when(where, F.col(value_col))
+        approx = (
+            df.groupBy(*groups)
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_registers)).alias(out_col), F.count_if(where).alias("_rows"))
+            .filter(F.col("_rows") > 0)
+            .drop("_rows")
+            .persist()
+        )
+        df = df.filter(where)
+    else:
+        sketch = F.hll_sketch_agg(F.col(value_col), lg_registers)
+        approx = df.groupBy(*groups).agg(F.hll_sketch_estimate(sketch).alias(out_col)).persist()
     small = approx.filter(F.col(out_col) < exact_below).select(*groups)
     if approx.agg(F.count_if(F.col(out_col) < exact_below)).first()[0] == 0:
         return approx

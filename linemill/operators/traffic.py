@@ -198,10 +198,11 @@ def distinct_line_totals(lines: DataFrame) -> DataFrame:
     return usable_totals(classify_traffic(lines.select("line").distinct()))
 
 
-def approx_distinct_phones(valid: DataFrame) -> DataFrame:
-    """``bucket, phones``: estimated distinct phones per bucket (small buckets exact)."""
-    bucketed = valid.select(prefix_bucket(F.col("phone")).alias("bucket"), "phone")
-    return approx_distinct(bucketed, ["bucket"], "phone", "phones")
+def approx_distinct_phones(classified: DataFrame) -> DataFrame:
+    """``bucket, phones``: estimated distinct phones of usable records per bucket (small
+    buckets exact)."""
+    bucketed = classified.select(prefix_bucket(F.col("phone")).alias("bucket"), "phone", F.col("reason").isNull().alias("_ok"))
+    return approx_distinct(bucketed, ["bucket"], "phone", "phones", where=F.col("_ok"))
 
 
 def approx_total_quantiles(bucketed: DataFrame, accuracy: int = 10000) -> DataFrame:

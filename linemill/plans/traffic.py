@@ -83,7 +83,7 @@ def flow_distinct_line_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def flow_approx_distinct_phones(spark: SparkSession, root: str) -> DataFrame:
     """``bucket, phones``: estimated distinct phones per prefix bucket."""
-    return T.approx_distinct_phones(T.valid_traffic(_classified(spark, root)))
+    return T.approx_distinct_phones(_classified(spark, root))
 
 
 def flow_approx_quantiles(spark: SparkSession, root: str) -> DataFrame:

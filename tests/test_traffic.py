@@ -108,3 +108,15 @@ def test_sample_is_repeatable(spark):
     n = spark.read.parquet(data_root() + "/flow_lines.parquet").count()
     assert a == b
     assert abs(len(a) - 0.01 * n) <= 5 * (0.01 * n * 0.99) ** 0.5
+
+
+def test_approx_distinct_phones_within_bounds(spark):
+    classified = T.classify_traffic(spark.read.parquet(data_root() + "/flow_lines.parquet"))
+    exact = {
+        r.bucket: r.n
+        for r in T.with_bucket(T.usable_totals(classified)).groupBy("bucket").agg(F.count("*").alias("n")).collect()
+    }
+    got = {r.bucket: r.phones for r in T.approx_distinct_phones(classified).collect()}
+    assert set(got) == set(exact)
+    for b, n in exact.items():
+        assert abs(got[b] - n) <= 0.05 * n

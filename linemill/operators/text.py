@@ -8,12 +8,14 @@ stripping.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.fields import split_fields
 from linemill.operators.distinct import approx_distinct
 from linemill.operators.ordering import top_k
+from linemill.session import checkpoint_dir
 
 SPACE = " "
 
@@ -87,18 +89,57 @@ def tf_idf(lines: DataFrame) -> DataFrame:
     ).withColumn("tf_idf", F.col("tf") * F.col("idf"))
 
 
+def _summaries(counters: int):
+    """Per-partition Misra-Gries summaries of the ``word`` column, built batch by batch."""
+
+    def summarize(batches):
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            counts = pdf["word"].value_counts()
+            total += int(counts.sum())
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame(
+            {
+                "word": list(summary.index) + [None],
+                "n": list(summary.astype("int64").values) + [total],
+                "is_total": [False] * len(summary) + [True],
+            }
+        )
+
+    return summarize
+
+
 def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """``word, n`` for every non-empty token with at least ``support`` of all tokens.
 
-    Counts come from one pass of partial (map-side) aggregation, so each task holds one
-    counter per distinct token it saw and spills beyond memory; the counts are exact, which
-    meets any error bound. Tokens are kept from ``support - error / 2`` of the total, inside
-    the band where a frequent-items summary may answer either way.
+    One pass with bounded memory: every task keeps a Misra-Gries summary of at most
+    ``k = 2 / error`` counters over its tokens (updated with each Arrow batch's value counts),
+    so no task holds more than ``k`` words whatever the vocabulary. The summaries, at most
+    ``k`` rows per task, are merged by adding counters and subtracting the (k+1)-th largest.
+    Each kept counter undercounts its word by at most ``d = (N - kept total) / (k + 1)``, so
+    ``n = counter + ceil(d)`` satisfies ``true <= n <= true + error * N``; every word with
+    ``support * N`` occurrences is kept, and none under ``(support - error) * N`` reaches
+    the threshold.
     """
-    words = nonempty_tokens(lines)
-    total = words.select(F.count(F.lit(1))).scalar()
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return counts.filter(F.col("n") >= (F.lit(support - error / 2) * total))
+    counters = int(2 / error)
+    words = nonempty_tokens(lines).select("word")
+    parts = words.mapInPandas(_summaries(counters), "word string, n bigint, is_total boolean").persist()
+    try:
+        total = parts.filter("is_total").agg(F.sum("n")).first()[0] or 0
+        checkpoint_dir(lines.sparkSession)
+        merged = parts.filter(~F.col("is_total")).groupBy("word").agg(F.sum("n").alias("n")).checkpoint(eager=True)
+    finally:
+        parts.unpersist()
+    top = merged.orderBy(F.desc("n")).limit(counters + 1).agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("m")).first()
+    cut = top["m"] if top["k"] > counters else 0
+    kept = merged.select("word", (F.col("n") - F.lit(cut)).alias("n")).filter(F.col("n") > 0)
+    kept_total = kept.agg(F.sum("n")).first()[0] or 0
+    slack = -(-(total - kept_total) // (counters + 1))
+    return kept.select("word", (F.col("n") + F.lit(slack)).alias("n")).filter(F.col("n") >= F.lit(support * total))
 
 
 def approx_distinct_words_per_file(lines: DataFrame) -> DataFrame:

@@ -95,3 +95,18 @@ def test_distinct_words_per_file_within_bounds(spark):
             assert got[name] == n
         else:
             assert math.isclose(got[name], n, rel_tol=0.05)
+
+
+def test_frequent_words_bounds_with_few_counters(spark):
+    # a coarse summary (few counters, so many decrements) must still keep the guarantees
+    lines = spark.read.parquet(data_root() + "/doc_lines.parquet")
+    exact = {r.word: r.n for r in X.word_count(lines).collect() if r.word != ""}
+    total = sum(exact.values())
+    got = {r.word: r.n for r in X.frequent_words(lines, support=0.02, error=0.01).collect()}
+    for w, n in exact.items():
+        if n >= 0.02 * total:
+            assert w in got
+        if n < 0.01 * total:
+            assert w not in got
+    for w, n in got.items():
+        assert exact[w] <= n <= exact[w] + 0.01 * total

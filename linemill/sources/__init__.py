@@ -1,7 +1,7 @@
 """Reading and writing: line tables, text folders, whole files, packed containers and codecs."""
 
 from linemill.sources.tables import LINE_COLUMNS, line_table, table
-from linemill.sources.text import scan_delimited, scan_lines, scan_with_file_name
+from linemill.sources.text import parse_positional, read_lines, scan_delimited, scan_lines, scan_with_file_name
 from linemill.sources.sinks import (
     sink_bucketed,
     sink_compressed,
@@ -14,6 +14,8 @@ __all__ = [
     "LINE_COLUMNS",
     "line_table",
     "table",
+    "parse_positional",
+    "read_lines",
     "scan_delimited",
     "scan_lines",
     "scan_with_file_name",

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.fields import split_fields
+from linemill.functions.fields import field, split_fields
+from linemill.operators.rows import keep_where
 
 
 def decoded_file_name() -> Column:
@@ -49,6 +50,45 @@ def scan_delimited(lines: DataFrame, sep: str = "\t", line_col: str = "line") ->
     return lines.withColumn("fields", split_fields(line_col, sep)).withColumn("n", F.size("fields"))
 
 
+def parse_positional(
+    lines: DataFrame,
+    spec: dict[str, tuple[int, str]],
+    sep: str = "\t",
+    on_error: str = "drop",
+    line_col: str = "line",
+) -> DataFrame:
+    """Typed columns taken from fields by position: ``spec`` maps a column name to its 0-based
+    field position (negative counts from the end) and a Spark type name.
+
+    A field is bad when it is missing or does not convert (strictly: no partial numbers).
+    ``on_error`` says what a row with a bad field does: ``drop`` leaves it out, ``null``
+    keeps it with NULL there, ``fail`` stops the query with an error naming the line.
+    Extra fields are ignored.
+    """
+    if on_error not in ("drop", "null", "fail"):
+        raise ValueError("on_error must be drop, null or fail")
+    fields = split_fields(F.col(line_col), sep)
+    parsed = lines.withColumn("_f", fields)
+    checks = []
+    for name, (position, type_name) in spec.items():
+        raw = field("_f", position)
+        value = raw if type_name == "string" else F.trim(raw).try_cast(type_name)
+        if type_name != "string":
+            value = F.when(F.trim(raw) == raw, value)
+        parsed = parsed.withColumn(name, value)
+        checks.append(F.col(name).isNull())
+    bad = checks[0]
+    for c in checks[1:]:
+        bad = bad | c
+    if on_error == "drop":
+        return keep_where(parsed.withColumn("_ok", ~bad), "_ok").drop("_f", "_ok")
+    if on_error == "fail":
+        first, (_, first_type) = next(iter(spec.items()))
+        failure = F.raise_error(F.concat(F.lit("unparseable line: "), F.col(line_col))).cast(first_type)
+        return parsed.withColumn(first, F.when(bad, failure).otherwise(F.col(first))).drop("_f")
+    return parsed.drop("_f")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line, ...)`` from a folder of text files or from a parquet line table.
 

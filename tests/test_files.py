@@ -226,3 +226,16 @@ def test_flow_typed_job_sets_aside_or_fails(spark, scratch):
     assert [(r.phone, r.up, r.down, r.total) for r in rows] == [("13600000001", 1, 2, 3)]
     with pytest.raises(Exception, match="unusable traffic line"):
         traffic.run_flow_typed_job(spark, src, os.path.join(scratch, "strict"), strict=True)
+
+
+def test_parse_positional_policies(spark):
+    from linemill.sources.text import parse_positional
+
+    lines = spark.createDataFrame([("a\t1\t2.5",), ("b\tx\t1",), ("c\t3",), ("d\t 4\t0",), ("e\t5\t6\textra\t",)], "line string")
+    spec = {"key": (0, "string"), "n": (1, "int"), "v": (-1, "double")}
+    dropped = sorted(tuple(r) for r in parse_positional(lines, spec).select("key", "n", "v").collect())
+    assert dropped == [("a", 1, 2.5), ("c", 3, 3.0)]
+    kept = parse_positional(lines, spec, on_error="null").count()
+    assert kept == 5
+    with pytest.raises(Exception, match="unparseable line"):
+        parse_positional(lines, spec, on_error="fail").collect()

@@ -84,9 +84,8 @@ def position_in_groups(
     if few_groups:
         ranged = ranged.withColumn("_seq", F.monotonically_increasing_id())
     ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_rows"))
-    if few_groups:
-        stats = stats.join(ranged.groupBy("_part", *groups).agg(F.min("_seq").alias("_first")), ["_part", *groups])
+    measures = [F.count(F.lit(1)).alias("_rows")] + ([F.min("_seq").alias("_first")] if few_groups else [])
+    stats = ranged.groupBy("_part", *groups).agg(*measures)
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
     if few_groups:

@@ -120,3 +120,21 @@ def test_approx_distinct_phones_within_bounds(spark):
     assert set(got) == set(exact)
     for b, n in exact.items():
         assert abs(got[b] - n) <= 0.05 * n
+
+
+def test_quantiles_within_rank_error(spark):
+    totals = T.with_bucket(T.usable_totals(T.classify_traffic(spark.read.parquet(data_root() + "/flow_lines.parquet"))))
+    values = {}
+    for r in totals.select("bucket", "total").collect():
+        values.setdefault(r.bucket, []).append(r.total)
+    got = {r.bucket: r for r in T.approx_total_quantiles(totals).collect()}
+    assert set(got) == set(values)
+    for bucket, xs in values.items():
+        xs.sort()
+        k = len(xs)
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = getattr(got[bucket], name)
+            lo = sum(1 for x in xs if x < v)
+            hi = sum(1 for x in xs if x <= v)
+            # some position of v in the sorted totals lies within q*k +- 0.01*k
+            assert lo - 0.01 * k - 1 <= q * k <= hi + 0.01 * k + 1, (bucket, name, v)

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import bpe, exact, packing, quality, secrets, token_files
+from linemill.llm import bpe, exact, near, packing, quality, secrets, token_files
 from linemill.session import checkpoint_dir
 from linemill.sources.tables import table
 
@@ -34,6 +34,11 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, the group of texts it shares four fifths of its word pairs with."""
+    return near.near_duplicates(documents(spark, root), words=2)
+
+
 def copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which of the equal texts stays."""
     found = exact.duplicate_groups(documents(spark, root))

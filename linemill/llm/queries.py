@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import bpe, exact, near, packing, quality, secrets, token_files
+from linemill.llm import bpe, exact, language, near, packing, quality, secrets, token_files
 from linemill.session import checkpoint_dir
 from linemill.sources.tables import table
 
@@ -83,3 +83,16 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in secrets.KINDS]
     joined = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *counts[:3], sha256(F.col("known")).alias("base_sha256"), joined.alias("spans"), counts[3])
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the labels of two thirds of them.
+
+    The documents held out of training are those that give 1 when the CRC of their id is
+    divided by three.
+    """
+    docs = documents(spark, root)
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    model = language.train(docs.filter(~held_out))
+    found = language.identify(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import bpe, exact, language, near, packing, quality, secrets, token_files
+from linemill.llm import bpe, exact, language, near, packing, passages, quality, secrets, token_files
 from linemill.session import checkpoint_dir
 from linemill.sources.tables import table
 
@@ -96,3 +96,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.filter(~held_out))
     found = language.identify(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every paragraph that repeats one of an earlier place, with the document that keeps it."""
+    return passages.repeated_passages(documents(spark, root))

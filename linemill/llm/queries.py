@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import bpe, exact, language, near, packing, passages, quality, secrets, token_files
+from linemill.llm import bpe, exact, language, near, packing, passages, quality, repeats, secrets, token_files
 from linemill.session import checkpoint_dir
 from linemill.sources.tables import table
 
@@ -101,3 +101,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every paragraph that repeats one of an earlier place, with the document that keeps it."""
     return passages.repeated_passages(documents(spark, root))
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    return repeats.remove_repeats(documents(spark, root)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

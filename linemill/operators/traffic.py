@@ -22,6 +22,9 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_UP = "bad_up"
 BAD_DOWN = "bad_down"
 
+# The largest time stamp, in milliseconds, that fits a TIMESTAMP; later ones have no time.
+LAST_MILLIS = (2**63 - 1) // 1000
+
 
 def classify_traffic(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every input row with ``phone, up, down, ts`` parsed and ``reason`` NULL when usable.
@@ -47,7 +50,7 @@ def classify_traffic(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
     return (
         parsed.withColumn("reason", reason)
-        .withColumn("ts", F.timestamp_millis(F.col("_ms")))
+        .withColumn("ts", F.when(F.col("_ms") <= LAST_MILLIS, F.timestamp_millis(F.col("_ms"))))
         .drop("_f", "_n", "_ms")
     )
 
@@ -74,7 +77,8 @@ def typed_traffic(classified: DataFrame, strict: bool = False) -> DataFrame:
         if "file_name" in classified.columns:
             where += [F.lit(" of "), F.coalesce(F.col("file_name"), F.lit("?"))]
         failure = F.raise_error(F.concat(F.lit("unusable traffic line "), *where, F.lit(": "), F.col("reason")))
-        checked = classified.withColumn("up", F.when(F.col("reason").isNull(), F.col("up")).otherwise(failure.cast("bigint")))
+        # a filter runs whichever columns are read, or none
+        checked = classified.filter(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure.cast("boolean")))
         return checked.select("line_id", "ts", "phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
     return valid_traffic(classified).select(
         "line_id", "ts", "phone", "up", "down", (F.col("up") + F.col("down")).alias("total")

@@ -167,7 +167,7 @@ def decompress_dataset(spark: SparkSession, src: str, out: str) -> None:
     Each file's codec is chosen by its extension, so a folder may mix codecs; lines are
     preserved, not bytes.
     """
-    spark.read.text(src).write.mode("errorifexists").text(out)
+    spark.read.text(src, lineSep="\n").write.mode("errorifexists").text(out)
 
 
 def compress_dataset(spark: SparkSession, src: str, out: str, codec: str = "bzip2") -> None:
@@ -176,4 +176,4 @@ def compress_dataset(spark: SparkSession, src: str, out: str, codec: str = "bzip
     Lines are preserved, not bytes (line breaks become LF). The output carries the codec's
     extension and reads back with ``spark.read.text`` without naming the codec.
     """
-    spark.read.text(src).write.mode("errorifexists").option("compression", codec).text(out)
+    spark.read.text(src, lineSep="\n").write.mode("errorifexists").option("compression", codec).text(out)

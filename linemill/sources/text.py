@@ -24,7 +24,7 @@ def decoded_file_name() -> Column:
 def scan_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """``(line)`` for every line of every file under ``path``; blank lines are rows."""
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    return reader.text(path).withColumnRenamed("value", "line")
+    return reader.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def scan_with_file_name(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -34,7 +34,7 @@ def scan_with_file_name(spark: SparkSession, path: str, recursive: bool = False)
     block); it is only comparable within a file.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    raw = reader.text(path)
+    raw = reader.text(path, lineSep="\n")
     return raw.select(
         decoded_file_name().alias("file_name"),
         F.col("value").alias("line"),
@@ -83,9 +83,8 @@ def parse_positional(
     if on_error == "drop":
         return keep_where(parsed.withColumn("_ok", ~bad), "_ok").drop("_f", "_ok")
     if on_error == "fail":
-        first, (_, first_type) = next(iter(spec.items()))
-        failure = F.raise_error(F.concat(F.lit("unparseable line: "), F.col(line_col))).cast(first_type)
-        return parsed.withColumn(first, F.when(bad, failure).otherwise(F.col(first))).drop("_f")
+        failure = F.raise_error(F.concat(F.lit("unparseable line: "), F.col(line_col))).cast("boolean")
+        return parsed.filter(F.when(bad, failure).otherwise(F.lit(True))).drop("_f")
     return parsed.drop("_f")
 
 

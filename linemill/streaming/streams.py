@@ -26,7 +26,7 @@ from linemill.sources.text import decoded_file_name
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming ``(file_name, line)`` of the text files arriving in ``folder``."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder).select(decoded_file_name().alias("file_name"), F.col("value").alias("line"))

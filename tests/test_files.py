@@ -11,7 +11,7 @@ import pytest
 
 from linemill.plans import logs, orders, text, traffic
 from linemill.sources import files as FS
-from linemill.sources.text import scan_with_file_name
+from linemill.sources.text import scan_lines, scan_with_file_name
 
 FILES = {"a.txt": b"one\ntwo\n", "sub/b c+d.bin": b"\x00\xff\x10", "empty.txt": b"", "sub/é.txt.gz": gzip.compress(b"zip\n"), "z.bz2": bz2.compress(b"\x00raw")}
 
@@ -239,3 +239,11 @@ def test_parse_positional_policies(spark):
     assert kept == 5
     with pytest.raises(Exception, match="unparseable line"):
         parse_positional(lines, spec, on_error="fail").collect()
+
+
+def test_a_carriage_return_stays_inside_its_line(spark, scratch):
+    _make(f"{scratch}/in", {"a.txt": b"a\rb\nc\r\n"})
+    FS.compress_dataset(spark, f"{scratch}/in", f"{scratch}/packed", "gzip")
+    FS.decompress_dataset(spark, f"{scratch}/packed", f"{scratch}/plain")
+    for folder in ("in", "packed", "plain"):
+        assert sorted(r.line for r in scan_lines(spark, f"{scratch}/{folder}").collect()) == ["a\rb", "c\r"]

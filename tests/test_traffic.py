@@ -76,6 +76,18 @@ def test_strict_typed_parse_fails_on_bad_line(spark):
         T.typed_traffic(T.classify_traffic(_lines(spark, RAW[:6])), strict=True).collect()
 
 
+def test_strict_parse_fails_whatever_is_read(spark):
+    strict = T.typed_traffic(T.classify_traffic(_lines(spark, ["1\t136\ta\tb\t1\t2\t200", "1\t136\ta\tb\tx\t2\t200"])), strict=True)
+    for read in (strict.count, strict.select("phone").collect):
+        with pytest.raises(Exception, match="unusable traffic line"):
+            read()
+
+
+def test_a_time_stamp_out_of_range_has_no_time(spark):
+    rows = T.typed_traffic(T.classify_traffic(_lines(spark, ["99999999999999999\t136\ta\tb\t1\t2\t200"]))).collect()
+    assert [(r.ts, r.up, r.down) for r in rows] == [(None, 1, 2)]
+
+
 def test_ranking_and_top(spark):
     totals = T.traffic_totals(T.valid_traffic(T.classify_traffic(_lines(spark, RAW))))
     ranked = [(r.bucket, r.pos, r.phone) for r in T.rank_in_buckets(T.with_bucket(totals)).collect()]

@@ -131,6 +131,9 @@ def _stored(df: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 100, bucket: int = BUCKET) -> DataFrame:
     """``doc_id, start, end``: spans, which may overlap, that cover every repeated byte of ``doc_id, text``."""
     rows = _stored(docs.mapInArrow(partial(_anchor_rows, length), "doc_id bigint, place bigint, anchor bigint, context bigint"))
+    # most anchors occur once and need not travel further
+    often = rows.groupBy("anchor").count().filter("count > 1").select("anchor")
+    rows = _stored(rows.join(often, "anchor", "left_semi"))
     first = F.min(F.struct("doc_id", "place")).alias("first")
     contexts = _stored(rows.groupBy("anchor", "context").agg(first, F.count(F.lit(1)).alias("n")))
     copies = rows.join(contexts.filter("n > 1"), ["anchor", "context"]).filter("first.doc_id != doc_id OR first.place != place")

@@ -1,8 +1,9 @@
 """Near-duplicate documents by MinHash.
 
-1. Every text becomes a set of word shingles and a signature of many universal hash minima.
-   Texts with equal sets are linked at once; only one of them goes on.
-2. The signature is cut into bands. Texts that agree in a band are candidates; connected
+1. Every text becomes a set of word shingles and a signature of many universal hash minima,
+   cut into bands. A task links texts with equal sets or bands to the first of them, so at most
+   one row for each set or band leaves it, and a window links these in turn.
+2. Of texts with equal sets, one goes on. Texts that agree in a band are candidates; connected
    components over the agreements gather them in groups.
 3. Within a group, links are confirmed on the full sets. Texts already connected are not
    compared with each other again, so a group of similar copies costs one comparison each.
@@ -19,12 +20,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.batches import map_texts, text_slices
+from linemill.llm.batches import text_slices
 from linemill.llm.components import components
-from linemill.llm.shingles import band_keys, minima, shingle_sets
+from linemill.llm.shingles import MIX, band_keys, flat_sets, minima, mixed, shingle_sets
 from linemill.session import checkpoint_dir
 
 # Minima in a band, and bands. At a similarity of exactly 0.8, one pair in 70,000 agrees in none
@@ -32,20 +33,71 @@ from linemill.session import checkpoint_dir
 ROWS, BANDS = 5, 28
 # Bytes of sets compared in one task.
 BLOCK_BYTES = 32 << 20
-
-
-def _sketch(words: int, rows: int, bands: int, docs: pa.RecordBatch) -> pa.RecordBatch:
-    sets = shingle_sets(docs.column("text").to_pylist(), words)
-    filled = [i for i, s in enumerate(sets) if len(s)]
-    keys = [None] * len(sets)
-    if filled:
-        for i, row in zip(filled, band_keys(minima([sets[i] for i in filled], rows * bands), rows), strict=True):
-            keys[i] = row
-    # two independent sums identify a set
-    marks = [int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else 0 for s in sets]
-    sums = [int(np.sum(s * s).view(np.int64)) if len(s) else 0 for s in sets]
-    arrays = [docs.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(marks, pa.int64()), pa.array(sums, pa.int64())]
-    return pa.RecordBatch.from_arrays([*arrays, pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "mark", "sum", "keys"])
+# Band keys that a task gathers before it links equal ones.
+HELD_KEYS = 1 << 20
+# What a task returns: ``low`` is the smallest id with the same key; bands have no ``n_shingles``.
+KEYED = ["key", "check", "doc_id", "low", "n_shingles"]
+
+
+def first_of_equal(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each row is the first of those with its keys, and the smallest id among these."""
+    order = np.lexsort((ids, *keys))
+    new = np.zeros(len(ids), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order[1:]] != key[order[:-1]]
+    first, low = np.empty(len(ids), bool), np.empty_like(ids)
+    first[order] = new
+    low[order] = ids[order][new][np.cumsum(new) - 1]
+    return first, low
+
+
+def _link_rows(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``first_of_equal``, with a key for each row that only the first ones share with other tasks."""
+    first, low = first_of_equal(ids, *keys)
+    return first, low, np.where(first, keys[0], mixed(keys[0] * MIX + ids.view(np.uint64)))
+
+
+def _rows(key: np.ndarray, check: np.ndarray, ids: pa.Array, low: pa.Array, sizes: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(check.view(np.int64)), ids, low, sizes], KEYED)
+
+
+def _linked_rows(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """A row for each text, by its set, and one for each band of the texts whose sets differ."""
+    ids, known, sizes, marks, sums, bands = (np.concatenate(c) for c in zip(*held, strict=True))
+    # texts without words or id are linked with nothing
+    apart = ~known | (sizes == 0)
+    none = np.flatnonzero(apart)
+    if len(none):
+        key = mixed(none.astype(np.uint64) + MIX)
+        yield _rows(key, key, pa.array(ids[none], mask=~known[none]), pa.nulls(len(none), pa.int64()), pa.array(sizes[none]))
+    ids, sizes, marks, sums, bands = (c[~apart] for c in (ids, sizes, marks, sums, bands))
+    first, low, key = _link_rows(ids, marks, sums)
+    yield _rows(key, sums, pa.array(ids), pa.array(low), pa.array(sizes))
+    ids, key = np.repeat(ids[first], bands.shape[1]), bands[first].ravel()
+    _, low, key = _link_rows(ids, key)
+    yield _rows(key, np.zeros_like(key), pa.array(ids), pa.array(low), pa.nulls(len(ids), pa.int64()))
+
+
+def _keyed(words: int, rows: int, bands: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, keys = [], 0
+    for docs in text_slices(batches):
+        values, sizes = flat_sets(docs.column("text").to_pylist(), words)
+        filled = np.flatnonzero(sizes)
+        starts = (np.cumsum(sizes) - sizes)[filled]
+        marks, sums, found = np.zeros(len(sizes), np.uint64), np.zeros(len(sizes), np.uint64), np.zeros((len(sizes), bands), np.uint64)
+        if len(filled):
+            # two independent sums identify a set
+            marks[filled], sums[filled] = np.bitwise_xor.reduceat(values, starts), np.add.reduceat(values * values, starts)
+            found[filled] = band_keys(minima(values, starts, rows * bands), rows)
+        ids = docs.column("doc_id")
+        held.append((ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), sizes, marks, sums, found))
+        keys += found.size
+        if keys >= HELD_KEYS:
+            yield from _linked_rows(held)
+            held, keys = [], 0
+    if held:
+        yield from _linked_rows(held)
 
 
 def confirmed(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -94,13 +146,12 @@ def _links(percent: int, group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([ids[x] for x, _ in pairs], pa.int64()), "b": pa.array([ids[y] for _, y in pairs], pa.int64())})
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
+def _candidates(linked: DataFrame) -> DataFrame:
     """``doc_id, grp, n_shingles``: the texts that agree with another in a band, in connected groups."""
-    rows = sketches.select("doc_id", F.explode("keys").alias("key"))
-    shared = rows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    agree = rows.join(shared.select("key", "low"), "key").select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
+    agree = linked.filter("n_shingles IS NULL").select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
     grouped = components(agree).select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
-    return grouped.join(sketches.select("doc_id", "n_shingles"), "doc_id")
+    distinct = linked.filter("n_shingles > 0 AND low = doc_id").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    return grouped.join(distinct, "doc_id")
 
 
 def _confirm(texts: DataFrame, groups: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:
@@ -134,7 +185,7 @@ def _confirm(texts: DataFrame, groups: DataFrame, words: int, percent: int, bloc
     return links.unionByName(compare(base.unionByName(again), "grp", "block", "chunk"))
 
 
-def near_duplicates(
+def linked_texts(
     docs: DataFrame,
     words: int = 5,
     percent: int = 80,
@@ -143,28 +194,29 @@ def near_duplicates(
     block_bytes: int = BLOCK_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, n_shingles`` of every row, and ``node, component`` of the texts linked with another."""
+    checkpoint_dir(docs.sparkSession)
+    named = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    keyed = named.mapInArrow(partial(_keyed, words, rows, bands), "key bigint, check bigint, doc_id bigint, low bigint, n_shingles bigint")
+    low = F.min("low").over(Window.partitionBy("key", "check"))
+    linked = keyed.select("doc_id", "n_shingles", low.alias("low")).filter("n_shingles IS NOT NULL OR low < doc_id").checkpoint()
+    equal = linked.filter("n_shingles > 0 AND low < doc_id").select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
+    links = _confirm(named, _candidates(linked), words, percent, block_bytes)
+    return linked.filter("n_shingles IS NOT NULL").select("doc_id", "n_shingles"), components(equal.unionByName(links))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", **tuning: int) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
     Documents are linked when their sets of ``words``-word shingles share ``percent`` per cent
     of their union; ``component_id`` is the smallest id reachable over links, and the document
     that has it is ``kept``. A text without words is linked with nothing. Repeated rows share
-    one answer. Rows without an id get no component and are kept. Ids are integers.
+    one answer. Rows without an id get no component and are kept. Ids are integers. ``tuning``
+    sets the ``rows`` and ``bands`` of a signature and the ``block_bytes`` compared in one task.
     """
-    checkpoint_dir(docs.sparkSession)
-    named = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    schema = "doc_id bigint, n_shingles bigint, mark bigint, sum bigint, keys array<bigint>"
-    sketches = map_texts(named, partial(_sketch, words, rows, bands), schema).checkpoint()
-    filled = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    same = ["n_shingles", "mark", "sum"]
-    firsts = filled.groupBy(*same).agg(F.min("doc_id").alias("first"))
-    equal = filled.join(firsts, same).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    distinct = filled.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    groups = _candidates(distinct)
-    found = components(equal.unionByName(_confirm(named, groups, words, percent, block_bytes)))
-    return sketches.join(found, sketches["doc_id"] == found["node"], "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
-        F.coalesce(F.coalesce("component", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
+    texts, found = linked_texts(docs, words, percent, id_col=id_col, text_col=text_col, **tuning)
+    component = F.coalesce("component", "doc_id")
+    return texts.join(found, texts["doc_id"] == found["node"], "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
     )

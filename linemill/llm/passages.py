@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.batches import text_slices
-from linemill.llm.near import near_duplicates
+from linemill.llm.near import linked_texts
 from linemill.llm.shingles import mixed, word_hashes, word_spans
 
 # A line is cut before a word whose hash is the lowest among this many words on either side.
@@ -25,40 +25,45 @@ REACH = 6
 # Shorter paragraphs are common phrases.
 MIN_WORDS = 7
 # Minima in a band, and bands: of pairs with a similarity of exactly 0.8, 99% agree in a band.
-ROWS, BANDS = 3, 7
+ROWS, BANDS = 2, 5
 
 SCHEMA = "doc_id bigint, start bigint, end bigint, n_words bigint, text string"
 
 
-def cut_places(hashes: np.ndarray, new_line: np.ndarray, reach: int = REACH) -> np.ndarray:
-    """The words that begin a paragraph, from the words' hashes and whether a line begins at each."""
-    begins = new_line.copy()
-    begins[:1] = True
+def cut_places(hashes: np.ndarray, new_line: np.ndarray, counts: np.ndarray, reach: int = REACH) -> np.ndarray:
+    """The words that begin a paragraph, in texts of ``counts`` words that follow each other.
+
+    ``hashes`` are those of the words; ``new_line`` tells whether a line begins at each.
+    """
+    ends = np.repeat(np.cumsum(counts), counts)
+    places = np.arange(len(hashes))
+    begins = new_line | (places == ends - np.repeat(counts, counts))
     if len(hashes) > 2 * reach:
-        pairs = mixed(hashes + np.append(hashes[1:], np.uint64(0)) * np.uint64(3))
-        lowest = sliding_window_view(pairs, 2 * reach + 1).min(axis=1)
-        begins[reach : len(hashes) - reach] |= pairs[reach : len(hashes) - reach] == lowest
+        following = np.where(places + 1 < ends, np.append(hashes[1:], np.uint64(0)), np.uint64(0))
+        pairs = mixed(hashes + following * np.uint64(3))
+        middle = slice(reach, len(hashes) - reach)
+        # words closer than that to either end of their text are no places to cut
+        inside = (places - reach >= ends - np.repeat(counts, counts)) & (places + reach < ends)
+        begins[middle] |= inside[middle] & (pairs[middle] == sliding_window_view(pairs, 2 * reach + 1).min(axis=1))
     return np.flatnonzero(begins)
 
 
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in text_slices(batches):
-        rows = []
-        for doc_id, text in zip(docs.column("doc_id").to_pylist(), docs.column("text").to_pylist(), strict=True):
-            raw = (text or "").encode("utf-8", "surrogatepass")
-            # the spans count from a blank that stands before the text
-            data, starts, ends, _ = word_spans([raw])
-            if len(starts) < MIN_WORDS:
-                continue
-            lines = np.cumsum(data == 10)[starts]
-            first = cut_places(word_hashes([raw.lower()])[0], np.diff(lines, prepend=lines[0]) > 0)
-            sizes = np.diff(first, append=len(starts))
-            for low, size in zip(first[sizes >= MIN_WORDS].tolist(), sizes[sizes >= MIN_WORDS].tolist(), strict=True):
-                start, end = int(starts[low]) - 1, int(ends[low + size - 1]) - 1
-                rows.append((doc_id, start, end, size, raw[start:end].decode("utf-8", "replace")))
-        columns = zip(*rows, strict=True) if rows else [[]] * 5
-        types = [pa.int64()] * 4 + [pa.string()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["doc_id", "start", "end", "n_words", "text"])
+        raw = [(t or "").encode("utf-8", "surrogatepass") for t in docs.column("text").to_pylist()]
+        # one blank stands before each text and one behind the last
+        data, starts, ends, counts = word_spans(raw)
+        lines = np.cumsum(data == 10)[starts]
+        first = cut_places(word_hashes([t.lower() for t in raw])[0], np.diff(lines, prepend=lines[:1]) > 0, counts)
+        sizes = np.diff(first, append=len(starts))
+        first, sizes = first[sizes >= MIN_WORDS], sizes[sizes >= MIN_WORDS]
+        low, high = starts[first], ends[first + sizes - 1]
+        owner = np.repeat(np.arange(len(raw)), counts)[first]
+        begin = np.cumsum([1, *(len(t) + 1 for t in raw)])[owner]
+        whole = data.tobytes()
+        texts = [whole[a:b].decode("utf-8", "replace") for a, b in zip(low.tolist(), high.tolist(), strict=True)]
+        arrays = [docs.column("doc_id").take(pa.array(owner)), *map(pa.array, (low - begin, high - begin, sizes)), pa.array(texts, pa.string())]
+        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "end", "n_words", "text"])
 
 
 def paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -80,10 +85,9 @@ def repeated_passages(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     count as one document.
     """
     found = paragraphs(docs, id_col, text_col).withColumn("place", F.xxhash64("doc_id", "start"))
-    groups = near_duplicates(found, percent=percent, rows=ROWS, bands=BANDS, id_col="place")
-    sizes = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("component_id")
-    linked = groups.join(sizes, "component_id").select(F.col("doc_id").alias("place"), "component_id").distinct()
-    members = found.drop("text").distinct().join(linked, "place")
+    _, groups = linked_texts(found, percent=percent, rows=ROWS, bands=BANDS, id_col="place")
+    linked = groups.select(F.col("node").alias("place"), F.col("component").alias("component_id"))
+    members = found.drop("text").join(linked, "place").distinct().checkpoint()
     firsts = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     return (
         members.join(firsts, "component_id")

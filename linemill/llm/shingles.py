@@ -48,41 +48,45 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return mixed(np.add.reduceat(values, starts) + lengths.astype(np.uint64)), counts
 
 
-def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
-    """The sorted distinct hashes of each text's runs of ``words`` words, letters A-Z in lower case.
+def flat_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of each text's runs of ``words`` words, letters A-Z in lower case, and their number.
 
-    A text with fewer words has its whole sequence as one shingle; one without words has none.
+    The hashes of all texts stand in one array, sorted within each text. A text with fewer
+    words has its whole sequence as one shingle; one without words has none.
     """
     hashes, counts = word_hashes([(t or "").encode("utf-8", "surrogatepass").lower() for t in texts])
-    ends = np.cumsum(counts)
+    ends, owner = np.cumsum(counts), np.repeat(np.arange(len(texts)), counts)
     rolled = hashes * MIX
     for step in range(1, words):
         following = np.zeros_like(hashes)
-        following[: len(hashes) - step] = hashes[step:]
+        following[: max(0, len(hashes) - step)] = hashes[step:]
         rolled = mixed(rolled + following) * MIX
-    sets = []
-    for end, count in zip(ends.tolist(), counts.tolist(), strict=True):
-        if count >= words:
-            sets.append(np.unique(rolled[end - count : end - words + 1]))
-        elif count:
-            value = np.uint64(count)
-            with np.errstate(over="ignore"):
-                for h in hashes[end - count : end]:
-                    value = mixed(value * MIX + h)
-            sets.append(np.array([value]))
-        else:
-            sets.append(np.empty(0, np.uint64))
-    return sets
-
-
-def minima(sets: list[np.ndarray], count: int) -> np.ndarray:
-    """For each non-empty set, its smallest value under each of ``count`` universal hash functions."""
-    flat = np.concatenate(sets)
-    starts = np.cumsum([0, *map(len, sets[:-1])])
+    whole = np.arange(words, len(hashes) + words) <= ends[owner]
+    for i in np.flatnonzero((counts > 0) & (counts < words)).tolist():
+        value, start = np.full(1, counts[i], np.uint64), ends[i] - counts[i]
+        for at in range(start, ends[i]):
+            value = mixed(value * MIX + hashes[at])
+        rolled[start], whole[start] = value[0], True
+    values, owner = rolled[whole], owner[whole]
+    order = np.lexsort((values, owner))
+    values, owner = values[order], owner[order]
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
+    return values[new], np.bincount(owner[new], minlength=len(texts))
+
+
+def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
+    """The sets of ``flat_sets``, one array for each text."""
+    values, sizes = flat_sets(texts, words)
+    return np.split(values, np.cumsum(sizes))[: len(texts)]
+
+
+def minima(values: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
+    """For each set that begins at ``starts``, its smallest value under each of ``count`` universal hash functions."""
     scale, shift = factors(2 * count)[:count], factors(2 * count)[count:]
-    out = np.empty((len(sets), count), np.uint32)
-    for k in range(count):
-        out[:, k] = np.minimum.reduceat(((flat * scale[k] + shift[k]) >> np.uint64(32)).astype(np.uint32), starts)
+    out = np.empty((len(starts), count), np.uint32)
+    for k in range(count if len(starts) else 0):
+        out[:, k] = np.minimum.reduceat(((values * scale[k] + shift[k]) >> np.uint64(32)).astype(np.uint32), starts)
     return out
 
 
@@ -93,4 +97,4 @@ def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
     keys = np.broadcast_to(np.arange(bands, dtype=np.uint64) + np.uint64(1), grouped.shape[:2])
     for row in range(rows):
         keys = mixed(keys * MIX + grouped[:, :, row])
-    return keys.view(np.int64)
+    return keys

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.session import checkpoint_dir
+
 # Text bytes a task works on at a time. A single longer text makes a slice of its own.
 SLICE_BYTES = 2 << 20
 
@@ -31,3 +34,10 @@ def map_texts(
     """``work`` applied to slices holding ``doc_id`` and ``text`` of every document."""
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return named.mapInArrow(lambda batches: (work(part) for part in text_slices(batches)), schema)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back; as Parquet its numbers take half the room of a checkpoint."""
+    folder = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.batches import text_slices
+from linemill.llm.batches import stored, text_slices
 from linemill.llm.components import components
 from linemill.llm.shingles import MIX, band_keys, flat_sets, minima, mixed, shingle_sets
 from linemill.session import checkpoint_dir
@@ -36,7 +36,8 @@ BLOCK_BYTES = 32 << 20
 # Band keys that a task gathers before it links equal ones.
 HELD_KEYS = 1 << 20
 # What a task returns: ``low`` is the smallest id with the same key; bands have no ``n_shingles``.
-KEYED = ["key", "check", "doc_id", "low", "n_shingles"]
+# Values that often repeat stand side by side, which makes shuffled rows a tenth smaller.
+KEYED = ["key", "doc_id", "low", "check", "n_shingles"]
 
 
 def first_of_equal(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +60,7 @@ def _link_rows(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _rows(key: np.ndarray, check: np.ndarray, ids: pa.Array, low: pa.Array, sizes: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(check.view(np.int64)), ids, low, sizes], KEYED)
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), ids, low, pa.array(check.view(np.int64)), sizes], KEYED)
 
 
 def _linked_rows(held: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +151,7 @@ def _candidates(linked: DataFrame) -> DataFrame:
     """``doc_id, grp, n_shingles``: the texts that agree with another in a band, in connected groups."""
     agree = linked.filter("n_shingles IS NULL").select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
     grouped = components(agree).select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
-    distinct = linked.filter("n_shingles > 0 AND low = doc_id").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    distinct = linked.filter("n_shingles > 0 AND low IS NULL").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return grouped.join(distinct, "doc_id")
 
 
@@ -198,10 +199,12 @@ def linked_texts(
     """``doc_id, n_shingles`` of every row, and ``node, component`` of the texts linked with another."""
     checkpoint_dir(docs.sparkSession)
     named = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    keyed = named.mapInArrow(partial(_keyed, words, rows, bands), "key bigint, check bigint, doc_id bigint, low bigint, n_shingles bigint")
-    low = F.min("low").over(Window.partitionBy("key", "check"))
-    linked = keyed.select("doc_id", "n_shingles", low.alias("low")).filter("n_shingles IS NOT NULL OR low < doc_id").checkpoint()
-    equal = linked.filter("n_shingles > 0 AND low < doc_id").select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
+    keyed = named.mapInArrow(partial(_keyed, words, rows, bands), ", ".join(f"{c} bigint" for c in KEYED))
+    lowest = keyed.withColumn("low", F.min("low").over(Window.partitionBy("key", "check")))
+    # a text that is the first of its kind has no lower one
+    lower = F.when(F.col("low") < F.col("doc_id"), F.col("low")).alias("low")
+    linked = stored(lowest.select("doc_id", "n_shingles", lower).filter("n_shingles IS NOT NULL OR low IS NOT NULL"))
+    equal = linked.filter("n_shingles > 0 AND low IS NOT NULL").select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
     links = _confirm(named, _candidates(linked), words, percent, block_bytes)
     return linked.filter("n_shingles IS NOT NULL").select("doc_id", "n_shingles"), components(equal.unionByName(links))
 

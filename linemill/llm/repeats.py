@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.batches import text_slices
+from linemill.llm.batches import stored, text_slices
 from linemill.llm.shingles import MIX, mixed
-from linemill.session import checkpoint_dir
 
 # Bytes of an anchor; a power of two.
 ANCHOR = 32
@@ -121,21 +119,14 @@ def _compare(length: int, group: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc[new], "start": start[new], "end": start[last] + length})
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read back; as Parquet its numbers take half the room of a checkpoint."""
-    folder = f"{checkpoint_dir(df.sparkSession)}/repeats-{uuid4().hex}"
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def repeated_spans(docs: DataFrame, length: int = 100, bucket: int = BUCKET) -> DataFrame:
     """``doc_id, start, end``: spans, which may overlap, that cover every repeated byte of ``doc_id, text``."""
-    rows = _stored(docs.mapInArrow(partial(_anchor_rows, length), "doc_id bigint, place bigint, anchor bigint, context bigint"))
+    rows = stored(docs.mapInArrow(partial(_anchor_rows, length), "doc_id bigint, place bigint, anchor bigint, context bigint"))
     # most anchors occur once and need not travel further
     often = rows.groupBy("anchor").count().filter("count > 1").select("anchor")
-    rows = _stored(rows.join(often, "anchor", "left_semi"))
+    rows = stored(rows.join(often, "anchor", "left_semi"))
     first = F.min(F.struct("doc_id", "place")).alias("first")
-    contexts = _stored(rows.groupBy("anchor", "context").agg(first, F.count(F.lit(1)).alias("n")))
+    contexts = stored(rows.groupBy("anchor", "context").agg(first, F.count(F.lit(1)).alias("n")))
     copies = rows.join(contexts.filter("n > 1"), ["anchor", "context"]).filter("first.doc_id != doc_id OR first.place != place")
     whole = copies.select("doc_id", F.greatest(F.lit(0), F.col("place") - (length - ANCHOR)).alias("start"), (F.col("place") + length).alias("end"))
 

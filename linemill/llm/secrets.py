@@ -9,7 +9,9 @@ by their shape, and are left alone.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,11 +54,15 @@ def known_forms(text: str) -> list[Span]:
 
 
 def random_strings(text: str, encoder, taken: list[Span], limit: float = MIN_CHARS_PER_TOKEN) -> list[Span]:
-    """Strings of letters and digits with fewer than ``limit`` characters per token, outside ``taken``."""
+    """Strings of letters and digits with fewer than ``limit`` characters per token, outside ``taken`` (in order)."""
     found = []
+    begins = [s for s, _, _ in taken]
+    reached = list(accumulate([e for _, _, e in taken], max))
     for m in STRING.finditer(text):
         string = m[0]
-        if any(s < m.end() and m.start() < e for s, _, e in taken) or KNOWN.fullmatch(string):
+        # the spans that begin before the string ends are apart from it if none reaches into it
+        before = bisect_left(begins, m.end())
+        if (before and reached[before - 1] > m.start()) or KNOWN.fullmatch(string):
             continue
         if not any(c.isdigit() for c in string) and (string.islower() or string[1:].islower()):
             continue

@@ -80,7 +80,11 @@ def judged(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """The secrets in every document: counts by kind, a digest of the known forms, and all spans."""
     found = secrets.scan(documents(spark, root), tokenizer(BYTE_LEVEL))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in secrets.KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in secrets.KINDS]
     joined = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *counts[:3], sha256(F.col("known")).alias("base_sha256"), joined.alias("spans"), counts[3])
 

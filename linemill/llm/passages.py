@@ -1,7 +1,9 @@
 """Passages that repeat across documents, found by MinHash over paragraphs.
 
 A paragraph is a line; longer lines are cut further, at places that depend on the nearby words
-alone, so that a passage pasted into the middle of another text is cut there as it was at home.
+of the line alone, so that a passage pasted into the middle of another text is cut there as it
+was at home. Short lines are compared together with the words before them and with those behind
+them, so that lists and verse are found line by line, whatever stands around them.
 Paragraphs that agree in a band of minima are compared on their full sets, and connected
 components gather all versions of one passage. The first stays, the others may be removed.
 """
@@ -22,7 +24,7 @@ from linemill.llm.shingles import mixed, word_hashes, word_spans
 
 # A line is cut before a word whose hash is the lowest among this many words on either side.
 REACH = 6
-# Shorter paragraphs are common phrases.
+# Shorter lines are common phrases by themselves; they repeat if as many words on one side do too.
 MIN_WORDS = 7
 # Minima in a band, and bands: of pairs with a similarity of exactly 0.8, 99% agree in a band.
 ROWS, BANDS = 2, 5
@@ -33,18 +35,22 @@ SCHEMA = "doc_id bigint, start bigint, end bigint, n_words bigint, text string"
 def cut_places(hashes: np.ndarray, new_line: np.ndarray, counts: np.ndarray, reach: int = REACH) -> np.ndarray:
     """The words that begin a paragraph, in texts of ``counts`` words that follow each other.
 
-    ``hashes`` are those of the words; ``new_line`` tells whether a line begins at each.
+    ``hashes`` are those of the words; ``new_line`` tells whether a line begins at each. No cut
+    within a line leaves a part of ``reach`` words or fewer.
     """
-    ends = np.repeat(np.cumsum(counts), counts)
-    places = np.arange(len(hashes))
-    begins = new_line | (places == ends - np.repeat(counts, counts))
+    places, begins = np.arange(len(hashes)), new_line.copy()
+    begins[(np.cumsum(counts) - counts)[counts > 0]] = True
     if len(hashes) > 2 * reach:
-        following = np.where(places + 1 < ends, np.append(hashes[1:], np.uint64(0)), np.uint64(0))
+        firsts = np.flatnonzero(begins)
+        sizes = np.diff(firsts, append=len(hashes))
+        low, high = np.repeat(firsts, sizes), np.repeat(firsts + sizes, sizes)
+        following = np.where(places + 1 < high, np.append(hashes[1:], np.uint64(0)), np.uint64(0))
         pairs = mixed(hashes + following * np.uint64(3))
+        lowest = sliding_window_view(pairs, reach).min(axis=1)
         middle = slice(reach, len(hashes) - reach)
-        # words closer than that to either end of their text are no places to cut
-        inside = (places - reach >= ends - np.repeat(counts, counts)) & (places + reach < ends)
-        begins[middle] |= inside[middle] & (pairs[middle] == sliding_window_view(pairs, 2 * reach + 1).min(axis=1))
+        inside = (places - reach > low) & (places + reach < high)
+        # of equal hashes the first one counts
+        begins[middle] |= inside[middle] & (pairs[middle] < lowest[: -reach - 1]) & (pairs[middle] <= lowest[reach + 1 :])
     return np.flatnonzero(begins)
 
 
@@ -56,20 +62,34 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = np.cumsum(data == 10)[starts]
         first = cut_places(word_hashes([t.lower() for t in raw])[0], np.diff(lines, prepend=lines[:1]) > 0, counts)
         sizes = np.diff(first, append=len(starts))
-        first, sizes = first[sizes >= MIN_WORDS], sizes[sizes >= MIN_WORDS]
-        low, high = starts[first], ends[first + sizes - 1]
         owner = np.repeat(np.arange(len(raw)), counts)[first]
+        text_end = np.cumsum(counts)[owner]
+        short = np.where(sizes < MIN_WORDS, MIN_WORDS, 0)
+        before, behind = np.maximum(first - short, text_end - counts[owner]), np.minimum(first + sizes + short, text_end)
+        # a short line stands twice: with the words before it, read backwards so that they are not
+        # taken for a line and the words behind it, and with those behind it
+        row = np.concatenate([np.arange(len(first)), np.flatnonzero(short)])
+        since, until = np.concatenate([before, first[short > 0]]), np.concatenate([first + sizes, behind[short > 0]])
+        enough = until - since >= MIN_WORDS
+        backwards = (since < first[row])[enough]
+        row, since, until = row[enough], since[enough], until[enough]
+        first, sizes, owner = first[row], sizes[row], owner[row]
+        low, high = starts[first], ends[first + sizes - 1]
         begin = np.cumsum([1, *(len(t) + 1 for t in raw)])[owner]
         whole = data.tobytes()
-        texts = [whole[a:b].decode("utf-8", "replace") for a, b in zip(low.tolist(), high.tolist(), strict=True)]
+        texts = [whole[a:b].decode("utf-8", "replace") for a, b in zip(starts[since].tolist(), ends[until - 1].tolist(), strict=True)]
+        for i in np.flatnonzero(backwards).tolist():
+            texts[i] = " ".join(reversed(texts[i].split()))
         arrays = [docs.column("doc_id").take(pa.array(owner)), *map(pa.array, (low - begin, high - begin, sizes)), pa.array(texts, pa.string())]
         yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "end", "n_words", "text"])
 
 
 def paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, start, end, n_words, text``: every paragraph of seven words or more.
+    """``doc_id, start, end, n_words, text``: every paragraph, with the text that it is compared by.
 
-    Places count bytes of UTF-8, the end exclusive.
+    That is its own text from seven words on. A shorter line has up to two rows: with the seven
+    words before it, in reverse order, and with the seven behind it. Places count bytes of
+    UTF-8, the end exclusive.
     """
     named = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     return named.filter("doc_id IS NOT NULL").mapInArrow(_paragraphs, SCHEMA)
@@ -80,9 +100,10 @@ def repeated_passages(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
 
     Returns ``doc_id, start, end, n_words`` of the paragraph and ``keep_doc_id, keep_start`` of
     the one that stays: the first of all that share ``percent`` per cent of their five-word
-    shingles with each other, directly or through others. Texts without paragraphs of seven
-    words, missing ones and rows without an id have no part in it; repeated rows of one id
-    count as one document.
+    shingles with each other, directly or through others. A line of fewer than seven words
+    repeats another if they do so together with the seven words before or behind them. Texts of
+    fewer than seven words, missing ones and rows without an id have no part in it; repeated
+    rows of one id count as one document.
     """
     found = paragraphs(docs, id_col, text_col).withColumn("place", F.xxhash64("doc_id", "start"))
     _, groups = linked_texts(found, percent=percent, rows=ROWS, bands=BANDS, id_col="place")

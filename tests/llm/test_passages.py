@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from linemill.llm import passages
 
 
@@ -27,6 +29,23 @@ def test_a_passage_pasted_into_other_texts_is_found(spark):
     assert all(sum(r.n_words for r in rows if r.doc_id == i) >= 40 for i in range(3, 30, 3))
 
 
+@pytest.mark.parametrize("length", [5, 6, 12])
+def test_a_passage_of_short_lines_is_found_whole(spark, length):
+    rng = random.Random(length)
+
+    def lines(words: int, size: int) -> str:
+        return "".join([prose(rng, min(size, words - at)) + "\n" for at in range(0, words, size)])
+
+    passage = lines(50, length)
+    texts = [lines(40, 3 + i % 11) + passage + lines(40, 2 + i % 13) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = passages.repeated_passages(docs).collect()
+    assert {r.keep_doc_id for r in rows} == {0}
+    for i, text in enumerate(texts[1:], 1):
+        found = [text[r.start : r.end] for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i]
+        assert " ".join(found).split() == passage.split()
+
+
 def test_a_changed_line_is_found_and_odd_rows_are_harmless(spark, odd_docs, no_docs):
     line = "one two three four five six seven eight nine ten eleven twelve"
     rows = [(1, line * 2), (2, "other\n" + line * 2 + " more"), (3, None), (3, ""), (None, line), (4, "short line")]

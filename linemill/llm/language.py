@@ -141,21 +141,23 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_l
     """A model of the languages that ``lang_col`` names.
 
     Rows without text or language are left out. Document frequencies cover all other rows; the
-    weights are learned from about ``per_language`` texts of each language, chosen by a hash of
-    the text, so the sample on the driver does not grow with the table. Without any labelled
+    weights are learned from about ``per_language`` different texts of each language, chosen by
+    a hash of the text, so the sample on the driver does not grow with the table. Without any labelled
     row the model knows no language.
     """
     named = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r.lang: r["count"] for r in named.groupBy("lang").count().collect()}
+    # copies count in the frequencies, but the sample is a share of the different texts
+    different = named.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count(F.lit(1)).alias("copies"))
+    sizes = {r.lang: r for r in different.groupBy("lang").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("texts")).collect()}
     languages = sorted(sizes)
     idf = np.ones(1 << FEATURE_BITS)
     if not languages:
         return LanguageModel([], idf, np.zeros((1 << FEATURE_BITS, 0)), 1.0)
     seen = named.select("text").mapInArrow(_frequencies, "feature bigint, n bigint").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
-    idf += np.log(1 + sum(sizes.values()))
+    idf += np.log(1 + sum(r.rows for r in sizes.values()))
     idf[seen["feature"]] -= np.log(1 + seen["n"].to_numpy(np.float64))
 
-    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, int(1_000_000 * min(1, per_language / sizes[lang])) + 1)])
+    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, int(1_000_000 * min(1, per_language / sizes[lang].texts)) + 1)])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     sample = named.filter(place < shares[F.col("lang")]).withColumn("aside", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0)
     # copies of one text would teach nothing new and could be very many

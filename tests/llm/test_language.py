@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from linemill.llm import language, queries
 
 
@@ -25,3 +27,17 @@ def test_odd_texts(spark, tables, odd_docs, no_docs):
 def test_without_labels_no_language_is_known(spark, odd_docs):
     model = language.train(odd_docs.selectExpr("text", "CAST(NULL AS string) AS lang"))
     assert {(r.lang, r.score) for r in language.identify(odd_docs, model).collect()} == {("und", 0.0)}
+
+
+def test_copies_do_not_crowd_out_the_other_texts_of_a_language(spark):
+    # made-up languages of different letters; nearly all texts of the first are copies of one
+    rng = random.Random(3)
+
+    def texts(letters: str, count: int) -> list[str]:
+        return [" ".join(["".join(rng.choices(letters, k=4)) for _ in range(12)]) for _ in range(count)]
+
+    first, second = texts("abcdefgh", 60), texts("mnopqrst", 60)
+    rows = [(t, "first") for t in first + ["xyz zyx"] * 20000] + [(t, "second") for t in second]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), per_language=50)
+    assert [model.predict(t)[0] for t in texts("abcdefgh", 20)] == ["first"] * 20
+    assert [model.predict(t)[0] for t in texts("mnopqrst", 20)] == ["second"] * 20

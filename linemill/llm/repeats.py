@@ -6,6 +6,9 @@
    before are removed whole; most copies end here, as one row per anchor.
 3. Where an anchor has several contexts, one of each goes into a suffix array. Suffixes with a
    common prefix of the wanted length are neighbours in it; the earliest of them stays.
+4. An anchor with more contexts than a suffix array should hold, as at the edge of a passage in
+   very many texts, has the strings around it hashed instead. An aggregate finds the earliest
+   place of each, so no task holds all of them.
 """
 
 from __future__ import annotations
@@ -78,6 +81,18 @@ def _cut_contexts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["bucket", "doc_id", "start", "bytes"])
 
 
+def _hash_strings(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in text_slices(batches):
+        rows = []
+        for doc_id, text, places, keys in zip(*[docs.column(c).to_pylist() for c in ("doc_id", "text", "places", "anchors")], strict=True):
+            raw = _bytes(text)
+            for place, anchor in zip(places, keys, strict=True):
+                starts = range(max(0, place - length + ANCHOR), min(place, len(raw) - length) + 1)
+                rows += [(anchor, doc_id, s, xxhash.xxh64_intdigest(raw[s : s + length]) - (1 << 63)) for s in starts]
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns], ["anchor", "doc_id", "start", "string"])
+
+
 def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     """The rank of each suffix of ``data`` by its first ``length`` bytes; equal prefixes share one.
 
@@ -119,6 +134,37 @@ def _compare(length: int, group: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc[new], "start": start[new], "end": start[last] + length})
 
 
+def dealt_contexts(contexts: DataFrame, bucket: int) -> tuple[DataFrame, DataFrame | None]:
+    """``doc_id, place, bucket`` of the contexts for suffix arrays, and ``doc_id, place, anchor`` of the others.
+
+    Contexts whose anchor has no other are left out. The others are those of anchors with more
+    than ``bucket`` contexts; None if there is no such anchor.
+    """
+    several = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contexts")).filter("contexts > 1")
+    few = F.col("contexts") <= bucket
+    total, most = several.agg(F.sum(F.when(few, F.col("contexts"))), F.max("contexts")).first()
+    number = F.pmod(F.xxhash64("anchor"), F.lit(max(1, (total or 0) // bucket)))
+    apart = contexts.join(several, "anchor")
+    arrays = apart.filter(few).select("first.*", number.alias("bucket"))
+    return arrays, apart.filter(~few).select("first.*", "anchor") if (most or 0) > bucket else None
+
+
+def _with_texts(docs: DataFrame, places: DataFrame, column: str) -> DataFrame:
+    """``doc_id, text, places`` and a list of ``column``, for the texts that have any."""
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("place", column)).alias("at"))
+    return docs.join(wanted, "doc_id").select("doc_id", "text", F.col("at.place").alias("places"), F.col(f"at.{column}").alias(f"{column}s"))
+
+
+def _later_strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """``doc_id, start, end`` of the strings around ``doc_id, place, anchor`` that also start earlier."""
+    strings = stored(_with_texts(docs, places, "anchor").mapInArrow(partial(_hash_strings, length), "anchor bigint, doc_id bigint, start bigint, string bigint"))
+    # equal strings have equal anchors, so both together identify a string
+    first = F.min(F.struct("doc_id", "start")).alias("first")
+    earliest = strings.groupBy("anchor", "string").agg(first, F.count(F.lit(1)).alias("n")).filter("n > 1")
+    later = strings.join(earliest, ["anchor", "string"]).filter("first.doc_id != doc_id OR first.start != start")
+    return later.select("doc_id", "start", (F.col("start") + length).alias("end"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 100, bucket: int = BUCKET) -> DataFrame:
     """``doc_id, start, end``: spans, which may overlap, that cover every repeated byte of ``doc_id, text``."""
     rows = stored(docs.mapInArrow(partial(_anchor_rows, length), "doc_id bigint, place bigint, anchor bigint, context bigint"))
@@ -130,14 +176,11 @@ def repeated_spans(docs: DataFrame, length: int = 100, bucket: int = BUCKET) ->
     copies = rows.join(contexts.filter("n > 1"), ["anchor", "context"]).filter("first.doc_id != doc_id OR first.place != place")
     whole = copies.select("doc_id", F.greatest(F.lit(0), F.col("place") - (length - ANCHOR)).alias("start"), (F.col("place") + length).alias("end"))
 
-    several = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contexts")).filter("contexts > 1")
-    buckets = max(1, (several.agg(F.sum("contexts")).first()[0] or 0) // bucket)
-    apart = contexts.join(several, "anchor").select("first.*", F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
-    wanted = apart.groupBy("doc_id").agg(F.collect_list(F.struct("place", "bucket")).alias("at"))
-    texts = docs.join(wanted, "doc_id").select("doc_id", "text", F.col("at.place").alias("places"), F.col("at.bucket").alias("buckets"))
-    cut = texts.mapInArrow(partial(_cut_contexts, length), "bucket bigint, doc_id bigint, start bigint, bytes binary")
+    arrays, crowded = dealt_contexts(contexts, bucket)
+    cut = _with_texts(docs, arrays, "bucket").mapInArrow(partial(_cut_contexts, length), "bucket bigint, doc_id bigint, start bigint, bytes binary")
     partly = cut.groupBy("bucket").applyInArrow(lambda group: _compare(length, group), "doc_id bigint, start bigint, end bigint")
-    return whole.unionByName(partly)
+    found = whole.unionByName(partly)
+    return found if crowded is None else found.unionByName(_later_strings(docs, crowded, length))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,23 @@ def test_overlaps_edges_and_many_buckets(spark):
     assert few == many > 0
 
 
+def test_a_passage_in_many_texts_is_not_gathered_in_one_array(spark):
+    passage = "".join([f"{i * 7919 % 1000:03d}" for i in range(100)])
+    # made-up texts: the passage stands between words that differ in each
+    texts = {i: "".join([f"<{i * k}>" for k in range(31, 61)]) + passage + "".join([f"[{i * k}]" for k in range(31, 61)]) for i in range(1, 61)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    gone = {i: bytearray(len(t)) for i, t in texts.items()}
+    for r in repeats.repeated_spans(docs, bucket=20).collect():
+        gone[r.doc_id][r.start : r.end] = b"\x01" * (r.end - r.start)
+    assert {i: sum(g) for i, g in gone.items()} == {i: row[1] for i, row in expected(texts, 100).items()}
+
+    rows = [(1, i, (i, 0)) for i in range(60)] + [(2, i, (i, 50)) for i in range(20)] + [(3, 0, (0, 90))]
+    contexts = spark.createDataFrame(rows, "anchor bigint, context bigint, first struct<doc_id: bigint, place: bigint>")
+    arrays, crowded = repeats.dealt_contexts(contexts, 20)
+    assert {r.place for r in arrays.collect()} == {50} and arrays.count() == 20
+    assert {r.anchor for r in crowded.collect()} == {1} and crowded.count() == 60
+
+
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     assert repeats.remove_repeats(odd_docs).count() == odd_docs.count()
     assert repeats.remove_repeats(no_docs).count() == 0

@@ -31,6 +31,8 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 # Unbroken strings long enough to be a key.
 STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+# Parts of such strings, as in paths and assignments, that are long enough themselves.
+PART = re.compile(r"[A-Za-z0-9]{20,}")
 # Shapes of digests (MD5 and the SHA families in hexadecimal), UUIDs and plain numbers.
 KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
@@ -54,7 +56,15 @@ def known_forms(text: str) -> list[Span]:
 
 
 def random_strings(text: str, encoder, taken: list[Span], limit: float = MIN_CHARS_PER_TOKEN) -> list[Span]:
-    """Strings of letters and digits with fewer than ``limit`` characters per token, outside ``taken`` (in order)."""
+    """Strings of letters and digits with fewer than ``limit`` characters per token, outside ``taken`` (in order).
+
+    Where a string as a whole has more, as a path of ordinary words with a key in it, each of its
+    long parts between separators is judged by itself.
+    """
+
+    def is_random(string: str) -> bool:
+        return not KNOWN.fullmatch(string) and len(string) < limit * len(encoder.encode_ordinary(string))
+
     found = []
     begins = [s for s, _, _ in taken]
     reached = list(accumulate([e for _, _, e in taken], max))
@@ -64,10 +74,10 @@ def random_strings(text: str, encoder, taken: list[Span], limit: float = MIN_CHA
         before = bisect_left(begins, m.end())
         if (before and reached[before - 1] > m.start()) or KNOWN.fullmatch(string):
             continue
-        if not any(c.isdigit() for c in string) and (string.islower() or string[1:].islower()):
-            continue
-        if len(string) < limit * len(encoder.encode_ordinary(string)):
+        if is_random(string):
             found.append((m.start(), 3, m.end()))
+        else:
+            found += [(p.start(), 3, p.end()) for p in PART.finditer(text, m.start(), m.end()) if p[0] != string and is_random(p[0])]
     return found
 
 

@@ -202,6 +202,16 @@ def test_random_strings_are_masked_and_digests_are_not(spark):
     assert masked == {**dict(rows), 1: "the key <secret> was here, <secret>"}
 
 
+def test_keys_in_paths_and_keys_of_small_letters_are_masked(spark):
+    # made-up keys for this test
+    key, small = "q7RzL0vXk2Tn9WbPj4Yc8HdM", "xqzvkjwpfgqhxzbvnmkqjwtz"
+    path = "/documents/information/international/development/government/university/"
+    rows = [(1, f"see {path}{key} there"), (2, f"the key {small} was here"), (3, f"see {path}internationalization there")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    masked = dict(map(tuple, secrets.mask(docs, spec(queries.BYTE_LEVEL)).collect()))
+    assert masked == {1: f"see {path}<secret> there", 2: "the key <secret> was here", 3: rows[2][1]}
+
+
 def test_secrets_in_odd_texts(odd_docs, no_docs):
     assert secrets.scan(odd_docs, spec(queries.BYTE_LEVEL)).count() == odd_docs.count()
     assert secrets.scan(no_docs, spec(queries.BYTE_LEVEL)).count() == 0

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import bpe, exact, language, near, packing, passages, quality, repeats, secrets, token_files
+from linemill.llm import bpe, divergence, exact, language, near, packing, passages, quality, repeats, secrets, simhash, token_files, whitening
 from linemill.session import checkpoint_dir
 from linemill.sources.tables import table
 
@@ -110,3 +110,32 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier."""
     return repeats.remove_repeats(documents(spark, root)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its SimHash fingerprint and the group of texts with similar ones."""
+    found = simhash.near_duplicates(documents(spark, root))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding on the leading principal components, one row for each of them.
+
+    A squared deviation beyond the range of BIGINT is null.
+    """
+    found = whitening.whiten(table(spark, root, "embeddings"))
+    coordinates = found.select("*", F.posexplode("whitened").alias("place", "coordinate"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("coordinate").alias("whitened"),
+        F.col("explained")[F.col("place")].alias("explained"),
+        "identity_error",
+    )
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's most typical words."""
+    return divergence.source_divergence(documents(spark, root))

@@ -139,8 +139,9 @@ def linked_fingerprints(marked: DataFrame) -> DataFrame:
     per_mark = 16 * sum(BITS - len(part) + 1 for part in PART_BITS)
     session = marked.sparkSession
     tasks = max(session.sparkContext.defaultParallelism, marked.count() * per_mark // TASK_BYTES)
-    distinct = marked.select("fingerprint").repartition(tasks, "fingerprint").distinct()
-    variants = distinct.mapInArrow(_variants, "variant bigint, fingerprint bigint")
+    # copies of one fingerprint merge within tasks, before any shuffle
+    distinct = marked.select("fingerprint").distinct()
+    variants = distinct.repartition(tasks).mapInArrow(_variants, "variant bigint, fingerprint bigint")
     return variants.repartition("variant").sortWithinPartitions("variant", "fingerprint").mapInArrow(_links, "a bigint, b bigint")
 
 

@@ -1,89 +1,49 @@
 """Folders of whole files: inventory, reading unsplit, packing into a SequenceFile, codecs.
 
-File scans skip empty files, but the file index Spark builds for a folder lists them; the
-inventory takes lengths from the scan and adds the listed files the scan did not return as
-empty. Paths are reported relative to the folder, exactly as written on disk.
+Every file below a folder counts, empty ones and those whose names start with ``_`` or ``.``
+included. Paths are reported relative to the folder, exactly as written on disk.
 """
 
 from __future__ import annotations
 
 import bz2
 import gzip
-from urllib.parse import unquote, urlparse
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from linemill.sources.folders import exists, file_system, qualified_uri, read_whole, tasks_for, walk
+from linemill.sources.text import scan_lines
+
 # File-name extensions of the codecs that ``decompress_files`` restores.
 CODEC_EXTENSIONS = {".gz": "gzip", ".bz2": "bzip2"}
 
 
-def _folder_path(spark: SparkSession, folder: str) -> str:
-    """Absolute path component of ``folder`` as Hadoop resolves it (no scheme)."""
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hp).toUri().getPath().rstrip("/")
-
-
-def _relative(path_col: Column, folder_path: str) -> Column:
-    marker = folder_path + "/"
-    return F.substring(path_col, F.instr(path_col, F.lit(marker)) + len(marker), F.lit(1 << 30))
-
-
-def _binary(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(folder)
-
-
-def _empty_files(spark: SparkSession, folder: str, scanned: DataFrame, folder_path: str) -> DataFrame:
-    listed = [unquote(urlparse(u).path) for u in scanned.inputFiles()]
-    listed_df = spark.createDataFrame([(p,) for p in listed], "full string").select(_relative(F.col("full"), folder_path).alias("path"))
-    return listed_df.join(scanned.select(_relative(F.col("path"), folder_path).alias("path")), "path", "left_anti")
-
-
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, length`` of every regular file below ``folder`` (recursive), empty files included.
+    """``path, length`` of every file below ``folder``; only metadata is read."""
+    return walk(spark, folder)
 
-    Only metadata is read: the scan is asked for no content.
-    """
-    folder_path = _folder_path(spark, folder)
-    scanned = _binary(spark, folder)
-    sized = scanned.select(_relative(F.col("path"), folder_path).alias("path"), F.col("length"))
-    empty = _empty_files(spark, folder, scanned, folder_path).withColumn("length", F.lit(0).cast("bigint"))
-    return sized.unionByName(empty)
-
-
-def scan_whole_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """``path, content``: one unsplit record per file below ``folder``, empty files included."""
-    folder_path = _folder_path(spark, folder)
-    scanned = _binary(spark, folder, glob)
-    files = scanned.select(_relative(F.col("path"), folder_path).alias("path"), F.col("content"))
-    empty = _empty_files(spark, folder, scanned, folder_path).withColumn("content", F.lit(b"").cast("binary"))
-    return files.unionByName(empty)
 
+def scan_whole_files(spark: SparkSession, folder: str, extensions: tuple[str, ...] = ("",)) -> DataFrame:
+    """``path, content``: one unsplit record per file below ``folder`` whose name ends in one of ``extensions``."""
+    files = walk(spark, folder)
+    files = files.filter(F.greatest(*[F.endswith("path", F.lit(e)) for e in extensions], F.lit(False)))
+    return read_whole(spark, folder, files.repartition(tasks_for(files)))
 
-# Bytes of packed files per SequenceFile container when the count is derived from the input.
-CONTAINER_BYTES = 1 << 30
 
+def pack_files(spark: SparkSession, folder: str, out: str, parts: int | None = None) -> None:
+    """Pack every file below ``folder`` into one container of path -> bytes records.
 
-def pack_files(spark: SparkSession, folder: str, out: str, containers: int | None = None) -> None:
-    """Pack every file below ``folder`` into SequenceFiles of path -> bytes.
-
-    Records are range-partitioned and sorted by path, so each container holds a path range in
-    order and together they are in path order. Without ``containers`` there is one container
-    per ``CONTAINER_BYTES`` of input (one for a folder smaller than that), so a large folder
-    is not funnelled through a single writing task. Fails if ``out`` exists.
+    The container is a folder of SequenceFiles that each hold a range of paths in order, so
+    together they are in path order. There are ``parts`` of them, or as many as keep each task's
+    share of bytes bounded. Only paths are shuffled: the task that writes a part reads its files.
+    Fails if ``out`` exists.
     """
-    if containers is None:
-        total = file_inventory(spark, folder).agg(F.sum("length")).first()[0] or 0
-        containers = max(1, -(-total // CONTAINER_BYTES))
-    files = scan_whole_files(spark, folder).repartitionByRange(containers, "path").sortWithinPartitions("path")
-    files.rdd.map(lambda r: (r["path"], bytearray(r["content"]))).saveAsSequenceFile(out)
+    files = walk(spark, folder)
+    ordered = files.repartitionByRange(parts or tasks_for(files), "path").sortWithinPartitions("path")
+    read_whole(spark, folder, ordered).rdd.map(lambda r: (r["path"], bytearray(r["content"]))).saveAsSequenceFile(out)
 
 
 def read_packed(spark: SparkSession, path: str) -> DataFrame:
@@ -107,19 +67,10 @@ def _strip_codec(path: Column) -> Column:
 def decompressed_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path, content``: every ``.gz`` / ``.bz2`` file below ``folder`` restored, the codec
     chosen by extension and the extension dropped from the path; other files give no row."""
-    packed = scan_whole_files(spark, folder, glob="*.{gz,bz2}")
+    packed = scan_whole_files(spark, folder, tuple(CODEC_EXTENSIONS))
     return packed.select(_strip_codec(F.col("path")).alias("path"), _decompress(F.col("path"), F.col("content")).alias("content"))
 
 
-def _filesystem(uri: str):
-    import pyarrow.fs as pafs
-
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), parsed.path
-    return pafs.FileSystem.from_uri(uri)
-
-
 def write_files(rows: DataFrame, out: str) -> int:
     """Write every ``(path, content)`` row as a plain file at ``out/<path>``; returns the count.
 
@@ -129,10 +80,10 @@ def write_files(rows: DataFrame, out: str) -> int:
     target_root = qualified_uri(rows.sparkSession, out)
 
     def write(batches):
-        fs, base = _filesystem(target_root)
+        fs, base = file_system(target_root)
         for pdf in batches:
             for p, c in zip(pdf["path"], pdf["content"]):
-                target = f"{base.rstrip('/')}/{p}"
+                target = f"{base}/{p}"
                 fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 with fs.open_output_stream(target, compression=None) as stream:
                     stream.write(bytes(c))
@@ -146,28 +97,19 @@ def run_decompress_files(spark: SparkSession, folder: str, out: str) -> DataFram
 
     ``out`` must not exist. Returns the restored ``path, content`` rows, read back from ``out``.
     """
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(out)
-    if hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp):
+    if exists(spark, out):
         raise FileExistsError(f"output already exists: {out}")
     write_files(decompressed_files(spark, folder), out)
     return scan_whole_files(spark, out)
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as a fully qualified URI of its file system."""
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hp).toUri().toString()
-
-
 def decompress_dataset(spark: SparkSession, src: str, out: str) -> None:
     """Rewrite the text lines under ``src`` as plain text in ``out``.
 
     Each file's codec is chosen by its extension, so a folder may mix codecs; lines are
     preserved, not bytes.
     """
-    spark.read.text(src, lineSep="\n").write.mode("errorifexists").text(out)
+    scan_lines(spark, src, every_file=True).write.mode("errorifexists").text(out)
 
 
 def compress_dataset(spark: SparkSession, src: str, out: str, codec: str = "bzip2") -> None:
@@ -176,4 +118,4 @@ def compress_dataset(spark: SparkSession, src: str, out: str, codec: str = "bzip
     Lines are preserved, not bytes (line breaks become LF). The output carries the codec's
     extension and reads back with ``spark.read.text`` without naming the codec.
     """
-    spark.read.text(src, lineSep="\n").write.mode("errorifexists").option("compression", codec).text(out)
+    scan_lines(spark, src, every_file=True).write.mode("errorifexists").option("compression", codec).text(out)

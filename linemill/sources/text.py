@@ -1,7 +1,8 @@
 """Text folders read as lines.
 
-Spark's text source splits on LF, CR and CRLF, decompresses by file extension and skips
-files whose names start with ``_`` or ``.``. File names come from the hidden ``_metadata``
+Lines end in LF. Files are decompressed by their extension. Spark's text source skips files whose
+names start with ``_`` or ``.``, which job outputs use for their own records; ``every_file`` reads
+those as well, in tasks of their own. File names come from the hidden ``_metadata``
 column, which percent-encodes some characters; they are decoded back to the name as written.
 """
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.fields import field, split_fields
 from linemill.operators.rows import keep_where
+from linemill.sources.folders import is_hidden, read_text, tasks_for, walk
 
 
 def decoded_file_name() -> Column:
@@ -21,13 +23,12 @@ def decoded_file_name() -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def scan_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, recursive: bool = False, every_file: bool = False) -> DataFrame:
     """``(line)`` for every line of every file under ``path``; blank lines are rows."""
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    return reader.text(path, lineSep="\n").withColumnRenamed("value", "line")
+    return scan_with_file_name(spark, path, recursive, every_file).select("line")
 
 
-def scan_with_file_name(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+def scan_with_file_name(spark: SparkSession, path: str, recursive: bool = False, every_file: bool = False) -> DataFrame:
     """``(file_name, line, ordinal)``: each line tagged with its file's base name.
 
     ``ordinal`` orders the lines of one file by position (file block, then row within the
@@ -35,7 +36,7 @@ def scan_with_file_name(spark: SparkSession, path: str, recursive: bool = False)
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     raw = reader.text(path, lineSep="\n")
-    return raw.select(
+    lines = raw.select(
         decoded_file_name().alias("file_name"),
         F.col("value").alias("line"),
         F.struct(
@@ -43,6 +44,14 @@ def scan_with_file_name(spark: SparkSession, path: str, recursive: bool = False)
             F.monotonically_increasing_id().alias("row"),
         ).alias("ordinal"),
     )
+    if not every_file:
+        return lines
+    skipped = walk(spark, path).filter(is_hidden("path"))
+    if not recursive:
+        skipped = skipped.filter(~F.contains("path", F.lit("/")))
+    rest = read_text(spark, path, skipped.repartition(tasks_for(skipped)))
+    ordinal = F.struct(F.lit(0).cast("bigint").alias("block"), "row")
+    return lines.unionByName(rest.select(F.substring_index("path", "/", -1).alias("file_name"), "line", ordinal.alias("ordinal")))
 
 
 def scan_delimited(lines: DataFrame, sep: str = "\t", line_col: str = "line") -> DataFrame:

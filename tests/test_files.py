@@ -6,6 +6,7 @@ from __future__ import annotations
 import bz2
 import gzip
 import os
+from collections import Counter
 
 import pytest
 
@@ -13,7 +14,7 @@ from linemill.plans import logs, orders, text, traffic
 from linemill.sources import files as FS
 from linemill.sources.text import scan_lines, scan_with_file_name
 
-FILES = {"a.txt": b"one\ntwo\n", "sub/b c+d.bin": b"\x00\xff\x10", "empty.txt": b"", "sub/é.txt.gz": gzip.compress(b"zip\n"), "z.bz2": bz2.compress(b"\x00raw")}
+FILES = {"_b.txt": b"x\n", ".c": b"", "_sub/d.txt": b"y", "_sub/.e/f.gz": gzip.compress(b"z"), "a.txt": b"one\ntwo\n", "sub/b c+d.bin": b"\x00\xff\x10", "empty.txt": b"", "sub/é.txt.gz": gzip.compress(b"zip\n"), "z.bz2": bz2.compress(b"\x00raw")}
 
 
 def _make(folder, files):
@@ -38,7 +39,7 @@ def _read_text_folder(folder):
 
 
 def test_inventory_and_whole_files(spark, scratch):
-    src = os.path.join(scratch, "in")
+    src = os.path.join(scratch, "in put+é%20")
     _make(src, FILES)
     inv = {r.path: r.length for r in FS.file_inventory(spark, src).collect()}
     assert inv == {k: len(v) for k, v in FILES.items()}
@@ -65,7 +66,7 @@ def test_decompress_by_extension(spark, scratch):
     _make(src, FILES)
     out = os.path.join(scratch, "plain")
     got = {r.path: bytes(r.content) for r in FS.run_decompress_files(spark, src, out).collect()}
-    assert got == {"sub/é.txt": b"zip\n", "z": b"\x00raw"}
+    assert got == {"sub/é.txt": b"zip\n", "z": b"\x00raw", "_sub/.e/f": b"z"}
     with open(os.path.join(out, "sub", "é.txt"), "rb") as fh:
         assert fh.read() == b"zip\n"
 
@@ -96,6 +97,20 @@ def test_file_names_are_decoded(spark, scratch):
     assert got == [("a b+c%d é.txt", "x"), ("a b+c%d é.txt", "y"), ("plain.txt", "")]
 
 
+def test_every_line_is_kept_whatever_the_file_is_called(spark, scratch):
+    src = os.path.join(scratch, "in")
+    long = b"line\n" * 2_000_000
+    _make(src, {"_a.txt": b"x\n\ny", ".b.gz": gzip.compress(b"z\n"), "c.txt": b"w\n", "_long": long, "_sub/d": b"v\n"})
+    found = Counter(map(tuple, scan_with_file_name(spark, src, every_file=True).groupBy("file_name", "line").count().collect()))
+    assert found == Counter([("_a.txt", "x", 1), ("_a.txt", "", 1), ("_a.txt", "y", 1), (".b.gz", "z", 1), ("c.txt", "w", 1), ("_long", "line", 2_000_000)])
+    assert scan_lines(spark, src).count() == 1
+    assert scan_lines(spark, src, recursive=True, every_file=True).filter("line = 'v'").count() == 1
+    out = os.path.join(scratch, "out")
+    FS.compress_dataset(spark, src, out)
+    # what a job wrote reads back without the records it keeps beside its lines
+    assert scan_lines(spark, out, every_file=True).count() == 2_000_005
+
+
 def test_word_count_job_writes_and_refuses(spark, scratch):
     src = os.path.join(scratch, "docs")
     _make(src, {"a.txt": b"red fox red \nRed  fox\n", "b.txt": b"fox x--y\n\n  \n"})
@@ -167,12 +182,12 @@ def test_order_jobs(spark, scratch):
     assert _read_text_folder(out + "_rejected") == ["order.txt\to5\t01\tx"]
 
 
-def test_pack_splits_large_folders_into_ordered_containers(spark, scratch):
+def test_a_container_of_several_parts_is_in_path_order(spark, scratch):
     src = os.path.join(scratch, "in")
     files = {f"d{i % 3}/f{i:03d}.bin": bytes([i % 256]) * (i + 1) for i in range(40)}
     _make(src, files)
     out = os.path.join(scratch, "packed")
-    FS.pack_files(spark, src, out, containers=4)
+    FS.pack_files(spark, src, out, parts=4)
     parts = sorted(n for n in os.listdir(out) if n.startswith("part-"))
     assert len(parts) == 4
     ranges = [[r.path for r in FS.read_packed(spark, os.path.join(out, p)).collect()] for p in parts]

@@ -16,6 +16,8 @@ ACCESS_LINE_STRICT_BYTES = (
     r'(?s)^([^ ]+) ([^ ]+) ([^ ]+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] '
     r'"([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-).*\z'
 )
+# What follows the status when the line ends in a referer and an agent, its two groups.
+REFERER_AND_AGENT = r'(?s)^(?:[0-9]+|-) "([^"]*)" "([^"]*)"\z'
 GROUPS = {"ip": 1, "time": 4, "method": 5, "path": 6, "protocol": 7, "status": 8, "bytes": 9}
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 

@@ -92,3 +92,36 @@ def top_views_per_category(lines: DataFrame, k: int = 10) -> DataFrame:
     member = per_video.select("video_id", F.explode("cats").alias("category")).distinct()
     ranked = top_k_per_group(member.join(views, "video_id"), ["category"], [F.desc("views"), F.asc("video_id")], k, pos_col="rank")
     return ranked.select("category", F.col("rank").cast("int").alias("rank"), "video_id", "views")
+
+
+def latest_videos(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One typed row per video: the fields of its record with the largest ``line_id``.
+
+    Columns: ``video_id, uploader, age, categories, length, views, rate, ratings, comments,
+    related``. Numbers that do not parse are NULL. ``lines`` are records with at least nine fields
+    (``line_id, line, _f``); rows come out hashed by ``video_id`` over ``partitions``.
+    """
+    records = lines.select(field(F.col("_f"), 0).alias("video_id"), "line_id", "line")
+    records = records.repartition(partitions, "video_id") if partitions else records
+    latest = records.groupBy("video_id").agg(F.max_by("line", "line_id").alias("line"))
+    f = F.col("_f")
+
+    def number(position: int, name: str) -> F.Column:
+        return digits_or_null(field(f, position)).alias(name)
+
+    def filled(names: F.Column) -> F.Column:
+        return F.filter(names, lambda name: name != F.lit(""))
+
+    rate = field(f, 6)
+    return latest.withColumn("_f", split_fields(F.col("line"), "\t")).select(
+        "video_id",
+        field(f, 1).alias("uploader"),
+        number(2, "age"),
+        filled(F.split(F.replace(field(f, CATEGORY), F.lit(" "), F.lit("")), "&", -1)).alias("categories"),
+        number(4, "length"),
+        number(VIEWS, "views"),
+        F.when(rate.rlike(r"^[0-9]+(\.[0-9]+)?\z"), rate.cast("double")).alias("rate"),
+        number(7, "ratings"),
+        number(8, "comments"),
+        filled(F.slice(f, FIXED_FIELDS + 1, F.size(f))).alias("related"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions import weblog as W
@@ -93,3 +93,57 @@ def approx_ips_per_hour(reqs: DataFrame) -> DataFrame:
     """``hour_start, ips``: estimated distinct addresses per request hour (small hours exact)."""
     hours = reqs.filter(F.col("ts").isNotNull()).select(W.hour_start(F.col("ts")).alias("hour_start"), "ip")
     return approx_distinct(hours, ["hour_start"], "ip", "ips")
+
+
+def typed_requests(lines: DataFrame) -> DataFrame:
+    """``line_id, ip, request_time, method, path, status, bytes, referer, agent, file_name, line`` of every line.
+
+    ``request_time`` is NULL for lines that are not well-formed requests. ``bytes`` is NULL for
+    ``-`` and numbers beyond BIGINT; ``referer`` and ``agent`` are NULL unless the line ends in both.
+    """
+    line = F.col("line")
+    # the tenth piece is all that follows the status
+    parsed = lines.withColumn("_t", F.when(W.well_formed(line, W.ACCESS_LINE_STRICT_BYTES), F.split(line, " ", 10)))
+    rest = F.col("_t")[9]
+    ending = F.when(rest.rlike(W.REFERER_AND_AGENT), rest)
+    return parsed.select(
+        "line_id",
+        W.token_ip(F.col("_t")).alias("ip"),
+        W.token_time(F.col("_t")).alias("request_time"),
+        F.substring(F.col("_t")[5], F.lit(2), F.length(F.col("_t")[5])).alias("method"),
+        W.token_path(F.col("_t")).alias("path"),
+        W.token_status(F.col("_t")).alias("status"),
+        F.regexp_extract(rest, "^[0-9]+", 0).try_cast("bigint").alias("bytes"),
+        F.regexp_extract(ending, W.REFERER_AND_AGENT, 1).alias("referer"),
+        F.regexp_extract(ending, W.REFERER_AND_AGENT, 2).alias("agent"),
+        "file_name",
+        "line",
+    )
+
+
+def visits(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """``ip, visit_start, visit_end, requests, entry_path``: each address's requests, split where it was quiet.
+
+    ``requests`` holds ``line_id, ip, path, request_time``. A request more than ``gap_seconds``
+    after the one before starts a new visit. Requests within one slot of that length always
+    belong together, so they are merged into one row first, within tasks where possible. An
+    address then has at most one row per slot to be ordered, however busy it is.
+    """
+    slot = F.floor(F.unix_seconds("request_time") / gap_seconds)
+    slots = requests.groupBy("ip", slot.alias("slot")).agg(
+        F.min("request_time").alias("start"),
+        F.max("request_time").alias("end"),
+        F.count(F.lit(1)).alias("requests"),
+        F.min_by("path", F.struct("request_time", "line_id")).alias("path"),
+    )
+    in_time = Window.partitionBy("ip").orderBy("slot")
+    quiet = F.unix_seconds("start") - F.unix_seconds(F.lag("end").over(in_time))
+    starts = slots.withColumn("first", F.coalesce(quiet > gap_seconds, F.lit(True)).cast("int"))
+    visit = F.sum("first").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    whole = starts.withColumn("visit", visit).groupBy("ip", "visit").agg(
+        F.min("start").alias("visit_start"),
+        F.max("end").alias("visit_end"),
+        F.sum("requests").alias("requests"),
+        F.min_by("path", "slot").alias("entry_path"),
+    )
+    return whole.drop("visit")

@@ -19,6 +19,8 @@ from linemill.sources import files
 JOBS = {
     "word-count": (text.run_word_count_job, ["input", "output"]),
     "term-file-count": (text.run_term_file_count_job, ["input", "output"]),
+    "index-documents": (text.run_index_documents_job, ["input", "output"]),
+    "search-documents": (text.run_document_search_job, ["index", "output"]),
     "inverted-index": (text.run_inverted_index_job, ["counts", "output"]),
     "card-suits": (text.run_card_suit_count_job, ["input", "output"]),
     "flow-totals": (traffic.run_flow_totals_job, ["input", "output"]),
@@ -35,6 +37,8 @@ JOBS = {
     "log-token-flags": (logs.run_log_token_flags_job, ["input", "output"]),
     "log-non200": (logs.run_log_non200_job, ["input", "output"]),
     "url-route": (logs.run_url_route_job, ["input", "output"]),
+    "web-log-table": (logs.run_web_log_table_load_job, ["input", "table_folder"]),
+    "video-table": (logs.run_video_table_load_job, ["input", "table_name"]),
     "video-clean": (logs.run_video_clean_job, ["input", "output"]),
     "pack-files": (files.pack_files, ["folder", "output"]),
     "decompress-files": (files.run_decompress_files, ["folder", "output"]),
@@ -49,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("paths", nargs="+")
     parser.add_argument("--strict", action="store_true", help="order-lookup-join, flow-typed: fail on the first unmatched or unusable line")
     parser.add_argument("--codec", default=None, help="log-non200, compress-dataset: compression codec")
+    parser.add_argument("--search", action="append", help="search-documents: words that a document must hold; may be repeated")
     args = parser.parse_args(argv)
     func, names = JOBS[args.job]
     if len(args.paths) != len(names):
@@ -60,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["strict"] = True
     if args.codec:
         kwargs["codec"] = args.codec
+    if args.search:
+        kwargs["searches"] = args.search
     try:
         result = func(spark, *args.paths, **kwargs)
         if isinstance(result, dict):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from linemill.operators import urls as U
 from linemill.operators import videos as V
 from linemill.operators import weblog as W
 from linemill.operators.rows import keep_where
+from linemill.session import new_folder
+from linemill.sources.folders import exists
 from linemill.sources.sinks import sink_compressed, sink_delimited, sink_routed
 from linemill.sources.tables import line_table
 from linemill.sources.text import read_lines
@@ -17,6 +21,12 @@ from linemill.sources.text import read_lines
 WEB_LOG = "web_log_lines"
 URLS = "url_lines"
 VIDEOS = "video_lines"
+REQUEST_COLUMNS = ("line_id", "ip", "request_time", "method", "path", "status", "bytes", "referer", "agent")
+REQUEST_SCHEMA = (
+    "line_id bigint, ip string, request_time timestamp, method string, path string, status string, bytes bigint, referer string, agent string"
+)
+# Buckets of the stored video table; tables joined with it without a shuffle need the same number.
+VIDEO_BUCKETS = 32
 
 
 def _counts(counter_df: DataFrame) -> dict:
@@ -58,6 +68,53 @@ def log_error_share_per_hour(spark: SparkSession, root: str) -> DataFrame:
     return W.error_share_per_hour(line_table(spark, root, WEB_LOG))
 
 
+def log_visits(spark: SparkSession, root: str) -> DataFrame:
+    requests = W.typed_requests(line_table(spark, root, WEB_LOG)).select("line_id", "ip", "path", "request_time")
+    return W.visits(keep_where(requests, F.col("request_time").isNotNull()))
+
+
+def load_web_log_table(lines: DataFrame, folder: str) -> None:
+    """Add log lines (``line_id, file_name, line``) to the typed table in ``folder``, which may be new.
+
+    Requests go to one folder per UTC day under ``kind=request``; lines that are no well-formed
+    request are kept with their file name under ``kind=unreadable``. Lines whose ``line_id`` the
+    table holds already are not added again, so a day, or a load that was stopped, can simply be
+    loaded once more. Only the days that occur in ``lines`` are looked up.
+    """
+    spark, readable = lines.sparkSession, F.col("request_time").isNotNull()
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("request_time") / 86400).cast("int"))
+    rows = W.typed_requests(lines).select(
+        *REQUEST_COLUMNS,
+        *(F.when(~readable, F.col(c)).alias(c) for c in ("file_name", "line")),
+        F.when(readable, "request").otherwise("unreadable").alias("kind"),
+        day.alias("day"),
+    )
+    if exists(spark, folder):
+        stored = spark.read.schema(rows.schema).parquet(folder)
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        stored = stored.filter(F.col("day").isNull() | F.col("day").isin([d for d in days if d]))
+        rows = rows.join(stored.select("line_id"), "line_id", "left_anti")
+    # evens out file sizes: a busy day gets several files, a quiet one a single file
+    rows.hint("rebalance", "kind", "day").write.mode("append").partitionBy("kind", "day").parquet(folder)
+
+
+def read_web_log_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed requests of a table written by ``load_web_log_table``, with their ``day``."""
+    stored = spark.read.schema(f"{REQUEST_SCHEMA}, kind string, day date").parquet(folder)
+    return stored.filter("kind = 'request'").drop("kind")
+
+
+def web_log_table_load(spark: SparkSession, root: str) -> DataFrame:
+    folder = new_folder(spark, "web-log-table")
+    load_web_log_table(line_table(spark, root, WEB_LOG), folder)
+    return read_web_log_table(spark, folder).drop("day")
+
+
+def run_web_log_table_load_job(spark: SparkSession, input_path: str, folder: str) -> None:
+    """Load a parquet line table into the typed web-log table in ``folder``."""
+    load_web_log_table(spark.read.parquet(input_path).select("line_id", "file_name", "line"), folder)
+
+
 def run_log_token_flags_job(spark: SparkSession, input_path: str, output_path: str) -> dict:
     """Write ``token<TAB>flag`` globally sorted by token; return the logValid counters."""
     flags = W.token_flags(read_lines(spark, input_path))
@@ -118,6 +175,29 @@ def video_related_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return G.pagerank(nodes, edges, src="src", dst="dst").select(F.col("name").alias("video_id"), "rank")
 
 
+def load_video_table(lines: DataFrame, name: str, buckets: int = VIDEO_BUCKETS) -> dict:
+    """Store the latest record of every video as the new table ``name``; return etl/success and etl/fail.
+
+    The table is bucketed and sorted by ``video_id``, so joins and aggregates by video need no
+    shuffle. Records are shuffled once, straight into their buckets.
+    """
+    seen = Observation("etl")
+    counted = V.classify_records(lines).observe(seen, F.count_if("kept").alias("success"), F.count_if(~F.col("kept")).alias("fail"))
+    V.latest_videos(keep_where(counted, "kept"), buckets).write.bucketBy(buckets, "video_id").sortBy("video_id").saveAsTable(name)
+    return {("etl", name): n for name, n in seen.get.items()}
+
+
+def video_table_load(spark: SparkSession, root: str) -> DataFrame:
+    name = f"videos_{uuid4().hex}"
+    load_video_table(line_table(spark, root, VIDEOS), name)
+    return spark.table(name)
+
+
+def run_video_table_load_job(spark: SparkSession, input_path: str, name: str) -> dict:
+    """Load a parquet line table of video records into the new table ``name``."""
+    return load_video_table(spark.read.parquet(input_path).select("line_id", "file_name", "line"), name)
+
+
 def run_video_clean_job(spark: SparkSession, input_path: str, output_path: str) -> dict:
     """Map-only cleaning: write cleaned records as text; return etl/success and etl/fail.
 

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators import cards as C
+from linemill.operators import search as S
 from linemill.operators import text as X
+from linemill.session import new_folder
 from linemill.sources.sinks import sink_delimited
 from linemill.sources.tables import line_table
 from linemill.sources.text import read_lines
 
 DOCS = "doc_lines"
 CARDS = "card_lines"
+# Words found in few documents, in two scripts and with accents.
+SEARCHES = ["façade", "数据流 сокол", "mañana lo"]
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +51,13 @@ def distinct_words_per_file(spark: SparkSession, root: str) -> DataFrame:
     return X.approx_distinct_words_per_file(line_table(spark, root, DOCS))
 
 
+def document_search(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold all words of each of ``SEARCHES``, from an index written first."""
+    folder = new_folder(spark, "search-index")
+    S.write_index(line_table(spark, root, DOCS), folder)
+    return S.search(spark, folder, SEARCHES)
+
+
 def card_suit_count(spark: SparkSession, root: str) -> DataFrame:
     return C.suit_counts(line_table(spark, root, CARDS), longer_than=3)
 
@@ -96,6 +107,17 @@ def run_inverted_index_job(spark: SparkSession, counts_path: str, output_path: s
     X.postings_text(index).write.mode("errorifexists").text(output_path)
 
 
+def run_index_documents_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Index the text files under ``input_path`` for ``run_document_search_job``."""
+    S.write_index(read_lines(spark, input_path), output_path)
+
+
+def run_document_search_job(spark: SparkSession, index_path: str, output_path: str, searches: list[str]) -> None:
+    """Write ``search<TAB>file<TAB>score`` for each search, its highest scores first."""
+    found = S.search(spark, index_path, searches)
+    sink_delimited(found, output_path, order_by=["search", F.desc("score"), "file_name"])
+
+
 def run_card_suit_count_job(spark: SparkSession, input_path: str, output_path: str, longer_than: int = 3) -> None:
     """Write ``prefix<TAB>n`` for the deal files under ``input_path``."""
     sink_delimited(C.suit_counts(read_lines(spark, input_path), longer_than), output_path, cols=["prefix", "n"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="linemill-checkpoint-"))
         return sc.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for iterative jobs")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path for intermediate files that no other run uses, in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid4().hex}"

@@ -2,9 +2,8 @@
 
 Every table here is published by the output committer's ``_SUCCESS`` marker, written last:
 readers ignore a folder without it, so a merge that stops midway leaves the table as it was.
-Traffic totals and the catalog are merged without rewriting what is stored (per-batch
-partial sums, appended catalog lines, both resolved when read); the per-file term counts of
-the inverted index are replaced file by file, so they are kept as versions ``v=<n>``. (With a
+Nothing stored is rewritten: each merge adds its own batch (partial sums, term counts or catalog
+lines), and batches are resolved when the table is read. One merge runs at a time. (With a
 transactional table format such as Delta Lake each merge would be one ``MERGE INTO``.)
 """
 
@@ -26,39 +25,15 @@ def _fs(spark: SparkSession, path: str):
     return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hp, jvm
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version under ``root``, or None for a new table."""
-    fs, hp, jvm = _fs(spark, root)
-    if not fs.exists(hp):
-        return None
-    done = []
-    for status in fs.listStatus(hp):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "table/_SUCCESS")):
-            done.append(int(name[2:]))
-    return max(done) if done else None
-
-
-def read_version(spark: SparkSession, root: str, part: str = "table") -> DataFrame | None:
-    v = current_version(spark, root)
-    return None if v is None else spark.read.parquet(f"{root.rstrip('/')}/v={v}/{part}")
-
-
-def _commit(spark: SparkSession, root: str, table: DataFrame) -> int:
-    v = (current_version(spark, root) or 0) + 1
-    table.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={v}/table")
-    return v
-
-
-def _committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Folders of the batches under ``root/batches`` whose sums were committed."""
+def _committed_batches(spark: SparkSession, root: str, part: str = "sums") -> list[str]:
+    """Folders of the batches under ``root/batches`` whose ``part``, written last, was committed, oldest first."""
     fs, hp, jvm = _fs(spark, f"{root.rstrip('/')}/batches")
     if not fs.exists(hp):
         return []
     done = []
     for status in fs.listStatus(hp):
         path = status.getPath()
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "sums/_SUCCESS")):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, f"{part}/_SUCCESS")):
             done.append(path.toString())
     return sorted(done)
 
@@ -96,23 +71,54 @@ def read_flow_totals_table(spark: SparkSession, root: str) -> DataFrame:
     return T.traffic_totals(sums)
 
 
-def merge_term_counts(spark: SparkSession, root: str, batch: DataFrame) -> bool:
+# A batch folder with this ending holds all that came before it.
+COMPACTED = "-all"
+
+
+def _term_batches(spark: SparkSession, root: str) -> tuple[list[str], int]:
+    """The batches that make up the index, and the number of the next one."""
+    batches = _committed_batches(spark, root, "counts")
+    whole = max((i for i, b in enumerate(batches) if b.endswith(COMPACTED)), default=0)
+    return batches[whole:], 1 + int(batches[-1].rsplit("/", 1)[1].split("-")[0]) if batches else 0
+
+
+def _write_term_batch(spark: SparkSession, root: str, files: DataFrame, counts: DataFrame, ending: str = "") -> None:
+    number = _term_batches(spark, root)[1]
+    target = f"{root.rstrip('/')}/batches/{number:09d}-{uuid.uuid4().hex[:8]}{ending}"
+    files.select("file_name", F.lit(number).alias("batch")).write.parquet(f"{target}/files")
+    counts.select("word", "file_name", "n", F.lit(number).alias("batch")).write.parquet(f"{target}/counts")
+
+
+def merge_term_counts(spark: SparkSession, root: str, batch: DataFrame) -> None:
     """Replace the per-file counts of every file in ``batch`` (``file_name, line``).
 
-    A file delivered again replaces all its earlier counts; words left without any file
-    disappear from the index derived by ``read_inverted_index``.
+    Only the batch itself is written: the names of its files and their counts. Of a file that was
+    delivered several times, the latest batch counts when the index is read, so words left
+    without any file disappear.
+    """
+    _write_term_batch(spark, root, batch.select("file_name").distinct(), X.term_file_counts(batch))
+
+
+def read_term_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``word, file_name, n`` of every file as last delivered."""
+    batches, _ = _term_batches(spark, root)
+    latest = spark.read.parquet(*[f"{b}/files" for b in batches]).groupBy("file_name").agg(F.max("batch").alias("batch"))
+    counts = spark.read.parquet(*[f"{b}/counts" for b in batches])
+    return counts.join(latest, ["file_name", "batch"]).select("word", "file_name", "n")
+
+
+def compact_term_counts(spark: SparkSession, root: str) -> None:
+    """Write the current counts as one batch that stands for all before it.
+
+    Reading then no longer opens the earlier batches, which can be removed once nobody reads them.
     """
-    counts = X.term_file_counts(batch)
-    old = read_version(spark, root)
-    if old is not None:
-        old = old.join(batch.select("file_name").distinct(), "file_name", "left_anti")
-    rows = counts if old is None else old.unionByName(counts)
-    _commit(spark, root, rows)
-    return True
+    counts = read_term_counts(spark, root)
+    files = spark.read.parquet(*[f"{b}/files" for b in _term_batches(spark, root)[0]]).select("file_name").distinct()
+    _write_term_batch(spark, root, files, counts, COMPACTED)
 
 
 def read_inverted_index(spark: SparkSession, root: str) -> DataFrame:
-    return X.inverted_index(read_version(spark, root))
+    return X.inverted_index(read_term_counts(spark, root))
 
 
 CATALOG_SCHEMA = "pid string, pname string, line_id bigint"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ QUERIES = {
     "log_top_paths": P.log_top_paths,
     "log_hits_per_ip_hour": P.log_hits_per_ip_hour,
     "log_error_share_per_hour": P.log_error_share_per_hour,
+    "log_visits_job": P.log_visits,
+    "web_log_table_load_job": P.web_log_table_load,
+    "video_table_load_job": P.video_table_load,
     "url_route_job": P.url_route,
     "url_host_counts": P.url_host_counts,
     "video_records_clean_job": P.video_records_clean,
@@ -107,3 +111,72 @@ def test_approx_ips_within_five_percent(spark):
     got = {r.hour_start: r.ips for r in W.approx_ips_per_hour(W.requests(lines)).collect()}
     assert set(got) == set(exact)
     assert all(math.isclose(got[h], exact[h], rel_tol=0.05) for h in exact)
+
+
+def _request(ip: str, time: str, path: str, rest: str = '5 "-" "agent"') -> str:
+    return f'{ip} - - [{time}] "GET {path} HTTP/1.1" 200 {rest}'
+
+
+def test_visits_end_after_thirty_quiet_minutes(spark):
+    lines = _lines(
+        spark,
+        [
+            _request("a", "01/Mar/2026:23:50:00 +0000", "/in"),
+            _request("a", "02/Mar/2026:00:20:00 +0000", "/exactly-30-minutes-on"),
+            _request("a", "02/Mar/2026:00:50:01 +0000", "/one-second-more"),
+            _request("b", "02/Mar/2026:01:20:00 +0100", "/later-line"),
+            _request("b", "02/Mar/2026:00:20:00 +0000", "/same-time"),
+            _request("b", "02/Mar/2026:00:19:59 +0000", "/first"),
+            _request("b", "31/Feb/2026:00:00:00 +0000", "/no-such-day"),
+            "b cut short",
+        ],
+    )
+    requests = W.typed_requests(lines).filter("request_time IS NOT NULL")
+    found = {(r.ip, r.visit_start.strftime("%d %H:%M:%S"), r.visit_end.strftime("%d %H:%M:%S"), r.requests, r.entry_path) for r in W.visits(requests).collect()}
+    assert found == {
+        ("a", "01 23:50:00", "02 00:20:00", 2, "/in"),
+        ("a", "02 00:50:01", "02 00:50:01", 1, "/one-second-more"),
+        ("b", "02 00:19:59", "02 00:20:00", 3, "/first"),
+    }
+
+
+def test_web_log_table_loads_each_line_once(spark, scratch):
+    folder = f"{scratch}/table"
+    texts = [
+        _request("a", "01/Mar/2026:23:50:00 -0100", "/x", '- "ref" "an agent"'),
+        _request("a", "01/Mar/2026:10:00:00 +0000", "/y", '99999999999999999999 "ref" "agent" more'),
+        _request("b", "02/Mar/2026:10:00:00 +0000", "/z", "7"),
+        "not a request",
+    ]
+    lines = _lines(spark, texts)
+    P.load_web_log_table(lines.filter("line_id != 1"), folder)
+    for _ in range(2):
+        P.load_web_log_table(lines, folder)
+    table = P.read_web_log_table(spark, folder)
+    found = {r.line_id: (str(r.day), r.method, r.path, r.status, r.bytes, r.referer, r.agent) for r in table.collect()}
+    assert table.count() == 3
+    assert found == {
+        0: ("2026-03-02", "GET", "/x", "200", None, "ref", "an agent"),
+        1: ("2026-03-01", "GET", "/y", "200", None, None, None),
+        2: ("2026-03-02", "GET", "/z", "200", 7, None, None),
+    }
+    aside = spark.read.parquet(folder).filter("kind = 'unreadable'").select("line_id", "file_name", "line").collect()
+    assert list(map(tuple, aside)) == [(3, "f.log", "not a request")]
+    one_day = table.filter("day = DATE'2026-03-01'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(kind" in one_day and "DataFilters: []" in one_day
+
+
+def test_video_table_joins_without_a_shuffle(spark):
+    head = "v1\tu\t2\tHow To & & Arts\t4\t5"
+    lines = _lines(spark, ["v1\told\t2\tNews\t4\t5\t6\t7\t8", f"{head}\t4.5\tx\t99999999999999999999\tr1\t\tr1", "v2\tu\t-1\t\t4\t5\t.5\t7\t8", "v3\tu"])
+    name = f"videos_{uuid4().hex}"
+    assert P.load_video_table(lines, name) == {("etl", "success"): 3, ("etl", "fail"): 1}
+    table = spark.table(name)
+    assert {tuple(r) for r in table.select("video_id", "uploader", "age", "rate", "ratings", "comments").collect()} == {
+        ("v1", "u", 2, 4.5, None, None),
+        ("v2", "u", None, None, 7, 8),
+    }
+    lists = {r.video_id: (r.categories, r.related) for r in table.collect()}
+    assert lists == {"v1": (["HowTo", "Arts"], ["r1", "r1"]), "v2": ([], [])}
+    joined = table.alias("a").hint("merge").join(table.alias("b"), "video_id").groupBy("video_id").count()
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()

@@ -114,3 +114,26 @@ def test_merges_are_idempotent(spark, scratch):
     M.merge_catalog(spark, root, cat)
     M.merge_catalog(spark, root, cat.filter("line_id = 1"))
     assert [tuple(r) for r in M.read_catalog_table(spark, root).collect()] == [("01", "new", 2)]
+
+
+def test_index_merges_write_only_their_batch_and_compaction_changes_nothing(spark, scratch):
+    def docs(*rows):
+        return spark.createDataFrame(list(rows), "file_name string, line string")
+
+    def index():
+        return {(r.word, p.file_name, p.n) for r in M.read_inverted_index(spark, scratch).collect() for p in r.postings}
+
+    M.merge_term_counts(spark, scratch, docs(("a", "x y"), ("b", "y")))
+    M.merge_term_counts(spark, scratch, docs(("b", "z z")))
+    M.merge_term_counts(spark, scratch, docs(("b", "z"), ("c", " ")))
+    batches = sorted(os.listdir(f"{scratch}/batches"))
+    assert [spark.read.parquet(f"{scratch}/batches/{b}/counts").count() for b in batches] == [3, 1, 1]
+    wanted = {("x", "a", 1), ("y", "a", 1), ("z", "b", 1)}
+    assert index() == wanted
+    M.compact_term_counts(spark, scratch)
+    assert index() == wanted
+    M.merge_term_counts(spark, scratch, docs(("a", "w")))
+    assert index() == {("w", "a", 1), ("z", "b", 1)}
+    # a merge that stopped before its counts were committed does not count
+    os.makedirs(f"{scratch}/batches/000000009-stopped/files")
+    assert index() == {("w", "a", 1), ("z", "b", 1)}

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from linemill.functions.fields import split_fields
 from linemill.operators import cards as C
+from linemill.operators import search as S
 from linemill.operators import text as X
 from linemill.plans import text as P
 from linemill.plans.sql import statement
 from tests.conftest import assert_same_rows, data_root
 
 QUERIES = {
+    "document_search_job": P.document_search,
     "word_count_job": P.word_count,
     "term_file_count_job": P.term_file_count,
     "inverted_index_job": P.inverted_index,
@@ -110,3 +112,21 @@ def test_frequent_words_bounds_with_few_counters(spark):
             assert w not in got
     for w, n in got.items():
         assert exact[w] <= n <= exact[w] + 0.01 * total
+
+
+def test_search_reads_only_the_buckets_of_its_words(spark, scratch):
+    texts = [("a.txt", "red fox  red"), ("a.txt", "red fox  red"), ("b.txt", "fox blue"), ("c.txt", ""), ("d.txt", "Red den")]
+    lines = spark.createDataFrame(texts, "file_name string, line string")
+    S.write_index(lines, f"{scratch}/index")
+    found = S.search(spark, f"{scratch}/index", ["fox red", "red fox fox", "fox", "den blue", "none", " "])
+    scores = {(r.search, r.file_name): r.score for r in found.collect()}
+    one = 4 / 6 * math.log(4) + 2 / 6 * math.log(2)
+    wanted = {("fox red", "a.txt"): one, ("red fox fox", "a.txt"): one, ("fox", "a.txt"): 2 / 6 * math.log(2), ("fox", "b.txt"): math.log(2) / 2}
+    assert scores.keys() == wanted.keys()
+    assert all(math.isclose(scores[k], wanted[k]) for k in wanted)
+    plan = S.search(spark, f"{scratch}/index", ["fox"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(bucket") == plan.count("postings") > 0
+    assert "PushedFilters: [IsNotNull(word), EqualTo(word,fox)]" in plan
+    assert S.search(spark, f"{scratch}/index", []).count() == 0
+    P.run_document_search_job(spark, f"{scratch}/index", f"{scratch}/found", ["fox"])
+    assert [r.value.split("\t")[1] for r in spark.read.text(f"{scratch}/found").collect()] == ["b.txt", "a.txt"]

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linemill.session import new_folder
+
 LINE_COLUMNS = ("line_id", "file_name", "line")
 
 
@@ -20,3 +22,14 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def line_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The line table ``name`` under ``root``, as ``(line_id, file_name, line)``."""
     return table(spark, root, name).select(*LINE_COLUMNS)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Unlike a checkpoint, the result carries nothing of the plan that made it, so a long loop does
+    not slow down from step to step.
+    """
+    folder = new_folder(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.llm.batches import stored, text_slices
@@ -65,8 +65,15 @@ def _anchor_rows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             contexts = [xxhash.xxh64_intdigest(raw[max(0, a - before) : a + length], min(a, before)) for a in places.tolist()]
             for column, values in zip(columns, (np.full(len(places), doc_id), places, keys.view(np.int64), np.array(contexts, np.uint64).view(np.int64)), strict=True):
                 column.append(values)
-        arrays = [pa.array(np.concatenate([np.empty(0, np.int64), *c]).astype(np.int64)) for c in columns]
-        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "place", "anchor", "context"])
+        doc_ids, places, keys, contexts = (np.concatenate([np.empty(0, np.int64), *c]).astype(np.int64) for c in columns)
+        _, first, same, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        again = times[same] > 1
+        # of equal anchors here, one goes to meet those of other tasks; the others are spread evenly
+        spread = mixed(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64) * MIX).view(np.int64)
+        meets = np.zeros(len(keys), bool)
+        meets[first] = True
+        arrays = [*map(pa.array, (np.where(meets, keys, spread), again, keys, contexts, doc_ids, places))]
+        yield pa.RecordBatch.from_arrays(arrays, ["key", "again", "anchor", "context", "doc_id", "place"])
 
 
 def _cut_contexts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,10 +174,10 @@ def _later_strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame
 
 def repeated_spans(docs: DataFrame, length: int = 100, bucket: int = BUCKET) -> DataFrame:
     """``doc_id, start, end``: spans, which may overlap, that cover every repeated byte of ``doc_id, text``."""
-    rows = stored(docs.mapInArrow(partial(_anchor_rows, length), "doc_id bigint, place bigint, anchor bigint, context bigint"))
-    # most anchors occur once and need not travel further
-    often = rows.groupBy("anchor").count().filter("count > 1").select("anchor")
-    rows = stored(rows.join(often, "anchor", "left_semi"))
+    schema = "key bigint, again boolean, anchor bigint, context bigint, doc_id bigint, place bigint"
+    # most anchors occur once and travel no further than to where others would meet them
+    anchored = docs.mapInArrow(partial(_anchor_rows, length), schema).withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("key")))
+    rows = stored(anchored.filter("again OR met > 1").select("doc_id", "place", "anchor", "context"))
     first = F.min(F.struct("doc_id", "place")).alias("first")
     contexts = stored(rows.groupBy("anchor", "context").agg(first, F.count(F.lit(1)).alias("n")))
     copies = rows.join(contexts.filter("n > 1"), ["anchor", "context"]).filter("first.doc_id != doc_id OR first.place != place")

@@ -69,11 +69,10 @@ def _anchor_rows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         _, first, same, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
         again = times[same] > 1
         # of equal anchors here, one goes to meet those of other tasks; the others are spread evenly
-        spread = mixed(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64) * MIX).view(np.int64)
-        meets = np.zeros(len(keys), bool)
-        meets[first] = True
-        arrays = [*map(pa.array, (np.where(meets, keys, spread), again, keys, contexts, doc_ids, places))]
-        yield pa.RecordBatch.from_arrays(arrays, ["key", "again", "anchor", "context", "doc_id", "place"])
+        spread = np.arange(1, len(keys) + 1)
+        spread[first] = 0
+        arrays = [*map(pa.array, (again, spread, doc_ids, places, keys, contexts))]
+        yield pa.RecordBatch.from_arrays(arrays, ["again", "spread", "doc_id", "place", "anchor", "context"])
 
 
 def _cut_contexts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,16 +99,32 @@ def _hash_strings(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns], ["anchor", "doc_id", "start", "string"])
 
 
+def _shared(keys: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
+    """For ``count`` suffixes, the rank of the key at each of ``places`` that others have too, and -1 elsewhere."""
+    _, ranks, times = np.unique(keys, return_inverse=True, return_counts=True)
+    out, again = np.full(count, -1), times[ranks] > 1
+    out[places[again]] = ranks[again]
+    return out
+
+
 def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """The rank of each suffix of ``data`` by its first ``length`` bytes; equal prefixes share one.
+    """The rank of each suffix of ``data`` among those that share their first ``length`` bytes with another.
 
-    Ranks of short prefixes are joined to those of prefixes twice as long. Suffixes shorter
-    than ``length`` are left out.
+    Equal prefixes share a rank; a prefix that occurs once has rank -1. Ranks of short prefixes
+    are joined to those of prefixes twice as long, and whatever is alone by then is sorted no
+    more. Suffixes shorter than ``length`` are left out.
     """
-    ranks, size = data.astype(np.int64), 1
-    while size < length:
+    size = min(8, length)
+    count = max(0, len(data) - size + 1)
+    keys = np.zeros(count, np.uint64)
+    for i in range(size):
+        keys = keys << np.uint64(8) | data[i : i + count]
+    ranks = _shared(keys, np.arange(count), count)
+    while size < length and len(ranks):
         step = min(size, length - size)
-        ranks = np.unique(ranks[:-step] * (int(ranks.max()) + 1) + ranks[step:], return_inverse=True)[1]
+        left, right = ranks[:-step], ranks[step:]
+        places = np.flatnonzero((left >= 0) & (right >= 0))
+        ranks = _shared(left[places] * (int(ranks.max()) + 1) + right[places], places, len(left))
         size += step
     return ranks
 
@@ -120,7 +135,7 @@ def earlier_repeats(contexts: list[bytes], doc_ids: np.ndarray, starts: np.ndarr
     ranks = prefix_ranks(np.frombuffer(b"".join(contexts), np.uint8), length)
     owner = np.repeat(np.arange(len(contexts)), sizes)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    whole = np.flatnonzero(within + length <= sizes[owner])
+    whole = np.flatnonzero((within[: len(ranks)] + length <= sizes[owner[: len(ranks)]]) & (ranks >= 0))
     ranks, doc, start = ranks[whole], doc_ids[owner[whole]], starts[owner[whole]] + within[whole]
     order = np.lexsort((start, doc, ranks))
     ranks, doc, start = ranks[order], doc[order], start[order]
@@ -174,9 +189,10 @@ def _later_strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame
 
 def repeated_spans(docs: DataFrame, length: int = 100, bucket: int = BUCKET) -> DataFrame:
     """``doc_id, start, end``: spans, which may overlap, that cover every repeated byte of ``doc_id, text``."""
-    schema = "key bigint, again boolean, anchor bigint, context bigint, doc_id bigint, place bigint"
+    schema = "again boolean, spread bigint, doc_id bigint, place bigint, anchor bigint, context bigint"
     # most anchors occur once and travel no further than to where others would meet them
-    anchored = docs.mapInArrow(partial(_anchor_rows, length), schema).withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("key")))
+    meeting = Window.partitionBy("anchor", "spread")
+    anchored = docs.mapInArrow(partial(_anchor_rows, length), schema).withColumn("met", F.count(F.lit(1)).over(meeting))
     rows = stored(anchored.filter("again OR met > 1").select("doc_id", "place", "anchor", "context"))
     first = F.min(F.struct("doc_id", "place")).alias("first")
     contexts = stored(rows.groupBy("anchor", "context").agg(first, F.count(F.lit(1)).alias("n")))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
+
 from linemill.llm import queries, repeats
 
 
@@ -55,6 +57,17 @@ def test_a_passage_in_many_texts_is_not_gathered_in_one_array(spark):
     assert {r.anchor for r in crowded.collect()} == {1} and crowded.count() == 60
 
 
+def test_prefix_ranks_group_equal_prefixes():
+    for length in (3, 8, 20, 100):
+        data = (b"abcab" * 30 + bytes(range(200)) + b"abcab" * 25 + bytes(range(60, 200)))[: 500 - length]
+        prefixes = [data[i : i + length] for i in range(len(data) - length + 1)]
+        ranks = repeats.prefix_ranks(np.frombuffer(data, np.uint8), length).tolist()
+        assert [r >= 0 for r in ranks] == [prefixes.count(p) > 1 for p in prefixes]
+        assert len({(r, p) for r, p in zip(ranks, prefixes, strict=True) if r >= 0}) == len({r for r in ranks if r >= 0})
+        shared = sorted(zip(prefixes, ranks, strict=True))
+        assert [r for _, r in shared if r >= 0] == sorted(r for r in ranks if r >= 0)
+
+
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     assert repeats.remove_repeats(odd_docs).count() == odd_docs.count()
     assert repeats.remove_repeats(no_docs).count() == 0

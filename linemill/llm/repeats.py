@@ -230,8 +230,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     A missing text is empty. Rows without an id stay whole; ids are taken to be unique, and
     rows that share one lose the same places.
     """
-    named = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    spans = repeated_spans(named.filter("doc_id IS NOT NULL AND text IS NOT NULL"), length)
+    names = {id_col: "doc_id", text_col: "text"}
+    named = docs.select(*names).withColumnsRenamed({old: new for old, new in names.items() if old != new})
+    # texts are shuffled by id once, for both the comparison and the removal; columns renamed to
+    # their own names would hide from Spark that the two shuffles are the same
+    known = named.filter("doc_id IS NOT NULL")
+    spans = repeated_spans(known, length)
     gathered = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    joined = named.join(gathered, "doc_id", "left").select("doc_id", "text", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
-    return joined.mapInArrow(_remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    joined = known.join(gathered, "doc_id", "left").unionByName(named.filter("doc_id IS NULL"), allowMissingColumns=True)
+    placed = joined.select("doc_id", "text", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
+    return placed.mapInArrow(_remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -54,8 +54,12 @@ def flat_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarr
     The hashes of all texts stand in one array, sorted within each text. A text with fewer
     words has its whole sequence as one shingle; one without words has none.
     """
-    hashes, counts = word_hashes([(t or "").encode("utf-8", "surrogatepass").lower() for t in texts])
-    ends, owner = np.cumsum(counts), np.repeat(np.arange(len(texts)), counts)
+    return sets_of_words(*word_hashes([(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]), words)
+
+
+def sets_of_words(hashes: np.ndarray, counts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """``flat_sets`` of texts that are given by the hashes of their words."""
+    ends, owner = np.cumsum(counts), np.repeat(np.arange(len(counts)), counts)
     rolled = hashes * MIX
     for step in range(1, words):
         following = np.zeros_like(hashes)
@@ -72,7 +76,7 @@ def flat_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarr
     values, owner = values[order], owner[order]
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    return values[new], np.bincount(owner[new], minlength=len(texts))
+    return values[new], np.bincount(owner[new], minlength=len(counts))
 
 
 def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:

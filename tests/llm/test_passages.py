@@ -53,3 +53,35 @@ def test_a_changed_line_is_found_and_odd_rows_are_harmless(spark, odd_docs, no_d
     assert {(r.doc_id, r.keep_doc_id) for r in passages.repeated_passages(docs).collect()} == {(2, 1)}
     passages.repeated_passages(odd_docs).collect()
     assert passages.repeated_passages(no_docs).count() == 0
+
+
+def test_short_texts_are_compared_whole(spark):
+    rows = [(1, "six words of one short text"), (2, "Six words\nof one short text"), (3, "six words of another short text"), (4, "two words"), (5, "two words")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {(r.doc_id, r.keep_doc_id) for r in passages.repeated_passages(docs).collect()} == {(2, 1), (5, 4)}
+
+
+@pytest.mark.parametrize("block", [passages.BLOCK, 7])
+def test_agrees_with_all_pairs(spark, block):
+    rng = random.Random(5)
+    stem = prose(rng, 13).split()
+    lines = []
+    for _ in range(120):
+        # versions of one line with another word, or none, at either end
+        words = list(stem)
+        words[rng.choice([0, -1])] = prose(rng, rng.choice([0, 1, 1, 1]))
+        lines.append(" ".join(words).strip())
+    lines += [prose(rng, 12) for _ in range(60)] + lines[:20]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, lines)]
+    group = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string").repartition(5)
+    found = {r.doc_id: r.keep_doc_id for r in passages.repeated_passages(docs, block=block).collect() if r.start == 0}
+    wanted = {i: g for i, g in enumerate(group) if g != i}
+    assert len(wanted) > 50
+    assert sum(found.get(i) == g for i, g in wanted.items()) >= 0.9 * len(wanted)
+    assert set(found) <= set(wanted)

@@ -7,7 +7,7 @@ second from the end (the trailing status field is last). Middle fields are never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.buckets import prefix_bucket
@@ -24,6 +24,8 @@ BAD_DOWN = "bad_down"
 
 # The largest time stamp, in milliseconds, that fits a TIMESTAMP; later ones have no time.
 LAST_MILLIS = (2**63 - 1) // 1000
+# The first time stamp of the year 10000, which a DATE cannot be written for in four digits.
+YEAR_10000 = 253_402_300_800_000
 
 
 def classify_traffic(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -227,3 +229,58 @@ def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 17, id_co
     """
     u = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return lines.filter(u < F.lit(fraction))
+
+
+def dated_traffic(valid: DataFrame) -> DataFrame:
+    """Records with a time stamp before the year 10000, with their ``millis`` and UTC ``day``."""
+    millis = F.unix_millis("ts")
+    day = F.date_from_unix_date(F.floor(F.col("millis") / 86_400_000).cast("int"))
+    return keep_where(valid.withColumn("millis", millis), F.col("millis") < YEAR_10000).withColumn("day", day)
+
+
+def retention(dated: DataFrame) -> DataFrame:
+    """``first_day, days_later, phones, share``: phones first seen on a day that are active so many days later.
+
+    Records are first reduced to one row per phone and day, within tasks where possible, so a
+    busy phone weighs no more than its number of days.
+    """
+    active = dated.groupBy("phone", "day").agg(F.lit(1).alias("one"))
+    first_day = F.min("day").over(Window.partitionBy("phone"))
+    counted = (
+        active.select("day", first_day.alias("first_day"))
+        .groupBy("first_day", F.date_diff("day", "first_day").alias("days_later"))
+        .agg(F.count(F.lit(1)).alias("phones"))
+    )
+    # every phone is active on its first day
+    return counted.withColumn("share", F.col("phones") / F.max("phones").over(Window.partitionBy("first_day")))
+
+
+def allowance_passed(dated: DataFrame, allowance: int = 1_000_000) -> DataFrame:
+    """``phone, day, passed_at, line_id, total``: when each phone had used more than ``allowance`` bytes in a day.
+
+    ``total`` is the whole day's use. The moment is searched from coarse to fine: sums per minute
+    show the minute in which the allowance is passed, sums per millisecond within it the
+    millisecond, and only the lines of that one are put in order. So no phone's day is ever
+    sorted as a whole.
+    """
+    used = (F.col("up").cast("decimal(38,0)") + F.col("down")).cast("decimal(38,0)")
+    lines = dated.select("phone", "day", "line_id", "millis", F.floor(F.col("millis") / 60_000).alias("minute"), used.alias("used"))
+    phone_day = ["phone", "day"]
+
+    def passed(sums: DataFrame, order: str) -> DataFrame:
+        """The first row of each phone and day at which the sum passes the allowance, and the sum ``before`` it."""
+        until = F.sum("used").over(Window.partitionBy(*phone_day).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+        over = sums.withColumn("until", (until + F.col("before")).cast("decimal(38,0)")).filter(F.col("until") > allowance)
+        first = F.min_by(F.struct(order, (F.col("until") - F.col("used")).cast("decimal(38,0)").alias("before")), order)
+        return over.groupBy(*phone_day).agg(first.alias("first"), F.max("until").alias("total")).select(*phone_day, "first.*", "total")
+
+    def sums(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*phone_day, *keys).agg(F.sum("used").cast("decimal(38,0)").alias("used"))
+
+    minutes = passed(sums(lines, "minute").withColumn("before", F.lit(0)), "minute")
+    within = lines.join(minutes, [*phone_day, "minute"])
+    moments = passed(sums(within, "before", "millis"), "millis").drop("total")
+    at_once = lines.join(moments, [*phone_day, "millis"])
+    found = passed(at_once, "line_id").select(*phone_day, "line_id")
+    whole = minutes.select(*phone_day, "total").join(moments, phone_day).join(found, phone_day)
+    return whole.select(*phone_day, F.timestamp_millis("millis").alias("passed_at"), "line_id", "total")

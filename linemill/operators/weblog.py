@@ -147,3 +147,49 @@ def visits(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.min_by("path", "slot").alias("entry_path"),
     )
     return whole.drop("visit")
+
+
+def peak_visits(visits: DataFrame) -> DataFrame:
+    """``hour_start, peak, peak_time``: the most visits open at one instant of each UTC hour, and the first such instant.
+
+    ``visits`` holds ``visit_start`` and ``visit_end``; a visit is open at both. Visits are cut at
+    full hours and summed per second before they are put in order, so an hour has at most 3600
+    rows to go through, however many visitors it had.
+    """
+    start, end = F.unix_seconds("visit_start"), F.unix_seconds("visit_end")
+    hours = visits.select(start.alias("start"), end.alias("end"), F.explode(F.sequence(F.floor(start / 3600), F.floor(end / 3600))).alias("hour"))
+    opened = F.struct(F.greatest("start", F.col("hour") * 3600).alias("at"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    closed = F.struct(F.col("end").alias("at"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))
+    # a visit that goes on after the hour does not close in it
+    events = F.when(F.col("end") < (F.col("hour") + 1) * 3600, F.array(opened, closed)).otherwise(F.array(opened))
+    seconds = hours.select("hour", F.inline(events)).groupBy("hour", "at").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    in_time = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    # who leaves at an instant is still there
+    there = F.sum("opened").over(in_time) - F.sum("closed").over(in_time) + F.col("closed")
+    busiest = F.max_by("at", F.struct("there", -F.col("at")))
+    peaks = seconds.withColumn("there", there).groupBy("hour").agg(F.max("there").alias("peak"), busiest.alias("at"))
+    return peaks.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "peak", F.timestamp_seconds("at").alias("peak_time"))
+
+
+def page_moves(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """``from_page, to_page, moves, share``: which page follows each page, NULL where the visit ends.
+
+    ``requests`` holds ``line_id, ip, path, request_time``. A page is a path without its query.
+    The next request of an address counts if it follows within ``gap_seconds``, so it lies in the
+    same slot of that length or in the one after: requests are put in order slot by slot, and the
+    last one of a slot looks up the first one of the next. A busy address is thus spread over time.
+    """
+    second = F.unix_seconds("request_time")
+    pages = requests.select(
+        "ip", "line_id", F.substring_index("path", "?", 1).alias("page"), second.alias("at"), F.floor(second / gap_seconds).alias("slot")
+    )
+    in_slot = Window.partitionBy("ip", "slot").orderBy("at", "line_id")
+    ordered = pages.withColumn("next", F.lead(F.struct("page", "at")).over(in_slot))
+    firsts = pages.groupBy("ip", (F.col("slot") - 1).alias("slot")).agg(F.min_by(F.struct("page", "at"), F.struct("at", "line_id")).alias("later"))
+    # only the last request of a slot has no next one there
+    last = ordered.filter("next IS NULL").join(firsts, ["ip", "slot"], "left")
+    moved = ordered.filter("next IS NOT NULL").select(F.col("page").alias("from_page"), F.col("next.page").alias("to_page"))
+    across = F.when(F.col("later.at") - F.col("at") <= gap_seconds, F.col("later.page"))
+    moves = moved.unionByName(last.select(F.col("page").alias("from_page"), across.alias("to_page")))
+    counted = moves.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"))
+    return counted.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))

@@ -68,9 +68,24 @@ def log_error_share_per_hour(spark: SparkSession, root: str) -> DataFrame:
     return W.error_share_per_hour(line_table(spark, root, WEB_LOG))
 
 
+def _timed_requests(lines: DataFrame) -> DataFrame:
+    requests = W.typed_requests(lines).select("line_id", "ip", "path", "request_time")
+    return keep_where(requests, F.col("request_time").isNotNull())
+
+
 def log_visits(spark: SparkSession, root: str) -> DataFrame:
-    requests = W.typed_requests(line_table(spark, root, WEB_LOG)).select("line_id", "ip", "path", "request_time")
-    return W.visits(keep_where(requests, F.col("request_time").isNotNull()))
+    return W.visits(_timed_requests(line_table(spark, root, WEB_LOG)))
+
+
+def log_peak_visits(spark: SparkSession, root: str) -> DataFrame:
+    """``hour_start, peak, peak_time``: visits open at the same moment, to plan capacity."""
+    return W.peak_visits(log_visits(spark, root))
+
+
+def log_page_moves(spark: SparkSession, root: str) -> DataFrame:
+    """``from_page, to_page, moves, share`` over the different lines of the log."""
+    lines = line_table(spark, root, WEB_LOG).groupBy("line").agg(F.min("line_id").alias("line_id"), F.min("file_name").alias("file_name"))
+    return W.page_moves(_timed_requests(lines))
 
 
 def load_web_log_table(lines: DataFrame, folder: str) -> None:

@@ -71,6 +71,16 @@ def flow_hourly(spark: SparkSession, root: str) -> DataFrame:
     return T.hourly_totals(T.valid_traffic(_classified(spark, root)))
 
 
+def flow_retention(spark: SparkSession, root: str) -> DataFrame:
+    """``first_day, days_later, phones, share``: how many new phones of a day come back later."""
+    return T.retention(T.dated_traffic(T.valid_traffic(_classified(spark, root))))
+
+
+def flow_allowance(spark: SparkSession, root: str) -> DataFrame:
+    """``phone, day, passed_at, line_id, total``: phones beyond their daily allowance of 1 MB."""
+    return T.allowance_passed(T.dated_traffic(T.valid_traffic(_classified(spark, root))))
+
+
 def flow_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """``line, copies, first_line_id`` for lines delivered more than once."""
     return T.duplicate_lines(line_table(spark, root, TABLE))

@@ -25,6 +25,8 @@ QUERIES = {
     "log_hits_per_ip_hour": P.log_hits_per_ip_hour,
     "log_error_share_per_hour": P.log_error_share_per_hour,
     "log_visits_job": P.log_visits,
+    "log_peak_visits_job": P.log_peak_visits,
+    "log_page_moves_job": P.log_page_moves,
     "web_log_table_load_job": P.web_log_table_load,
     "video_table_load_job": P.video_table_load,
     "url_route_job": P.url_route,
@@ -140,6 +142,35 @@ def test_visits_end_after_thirty_quiet_minutes(spark):
     }
 
 
+def test_visits_are_counted_while_open(spark):
+    times = [("10:50:00", "11:10:00"), ("10:55:00", "10:55:00"), ("10:40:00", "10:50:00"), ("11:10:00", "13:00:00")]
+    rows = [tuple(dt.datetime.fromisoformat(f"2026-03-01T{t}+00:00") for t in pair) for pair in times]
+    visits = spark.createDataFrame(rows, "visit_start timestamp, visit_end timestamp")
+    found = W.peak_visits(visits).selectExpr("unix_seconds(hour_start) DIV 3600 % 24 AS hour", "peak", "unix_seconds(peak_time) DIV 60 % 1440 AS minute")
+    # leaving and arriving at 10:50 and 11:10 overlap; nobody new comes at 12 and 13
+    assert {tuple(r) for r in found.collect()} == {(10, 2, 650), (11, 2, 670), (12, 1, 720), (13, 1, 780)}
+
+
+def test_moves_cross_slots_and_end_with_the_visit(spark):
+    lines = _lines(
+        spark,
+        [
+            _request("a", "01/Mar/2026:10:29:59 +0000", "/in?x=1"),
+            _request("a", "01/Mar/2026:10:59:59 +0000", "/in?x=2"),
+            _request("a", "01/Mar/2026:11:30:00 +0000", "/out"),
+            _request("b", "01/Mar/2026:10:00:00 +0000", "/in"),
+            _request("b", "01/Mar/2026:10:00:00 +0000", "/out"),
+        ],
+    )
+    moves = W.page_moves(W.typed_requests(lines).filter("request_time IS NOT NULL"))
+    assert {(r.from_page, r.to_page, r.moves, round(r.share, 3)) for r in moves.collect()} == {
+        ("/in", "/in", 1, 0.333),
+        ("/in", None, 1, 0.333),
+        ("/in", "/out", 1, 0.333),
+        ("/out", None, 2, 1.0),
+    }
+
+
 def test_web_log_table_loads_each_line_once(spark, scratch):
     folder = f"{scratch}/table"
     texts = [

@@ -23,6 +23,8 @@ QUERIES = {
     "flow_duplicate_lines": P.flow_duplicates,
     "flow_totals_distinct_lines": P.flow_distinct_line_totals,
     "flow_bucket_summary": P.flow_bucket_summary,
+    "flow_retention_job": P.flow_retention,
+    "flow_allowance_job": P.flow_allowance,
 }
 
 
@@ -150,3 +152,12 @@ def test_quantiles_within_rank_error(spark):
             hi = sum(1 for x in xs if x <= v)
             # some position of v in the sorted totals lies within q*k +- 0.01*k
             assert lo - 0.01 * k - 1 <= q * k <= hi + 0.01 * k + 1, (bucket, name, v)
+
+
+def test_the_first_line_beyond_the_allowance_is_found(spark):
+    day = 86_400_000
+    rows = [("a", 5, 60), ("a", 5, 40), ("a", 5, 1), ("a", 4, 0), ("a", 70_000, 500), ("b", 1, 100), ("b", day, 101), ("b", day - 1, 2**62), ("b", day - 1, 2**62)]
+    lines = _lines(spark, [f"{ms}\t{phone}\tx\t{used}\t0\t200" for phone, ms, used in rows])
+    dated = T.dated_traffic(T.valid_traffic(T.classify_traffic(lines)))
+    found = T.allowance_passed(dated, 100).selectExpr("phone", "unix_date(day)", "unix_millis(passed_at)", "line_id", "total")
+    assert {tuple(r) for r in found.collect()} == {("a", 0, 5, 2, 601), ("b", 0, day - 1, 7, 2**63 + 100), ("b", 1, day, 6, 101)}

@@ -23,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.batches import stored, text_slices
+from linemill.llm.batches import shuffles_removed, stored, text_slices
 from linemill.llm.components import components
 from linemill.llm.near import confirmed, first_of_equal
 from linemill.llm.shingles import MIX, band_keys, minima, mixed, sets_of_words, word_hashes, word_spans
@@ -215,26 +215,25 @@ def repeated_passages(
     first = F.first(F.struct("doc_id", "start")).over(equal.orderBy("doc_id", "start"))
     ranked = keyed.withColumn("first", first).withColumn("alone", F.expr("first.doc_id = doc_id AND first.start = start"))
     counted = ranked.withColumn("n_sets", F.count_if(F.expr("alone AND low_doc_id IS NULL")).over(same_band))
-    found = stored(
-        counted.filter("low_doc_id IS NOT NULL OR n_sets > 1 OR NOT alone").select(
-            "key",
-            *PLACE,
-            "n_sets",
-            F.expr("alone AND low_doc_id IS NULL").alias("differs"),
-            F.coalesce("low_doc_id", "first.doc_id").alias("low_doc_id"),
-            F.coalesce("low_start", "first.start").alias("low_start"),
-        )
-    )
-    place, low = F.xxhash64("doc_id", "start"), F.xxhash64("low_doc_id", "low_start")
+    differs = F.expr("alone AND low_doc_id IS NULL")
     # one band is enough to link equal paragraphs
-    copies = found.filter("NOT differs AND key & 3 = 0")
-    alike = found.filter("differs AND n_sets > 1").select("key", "doc_id", "start", "n_sets").distinct()
-    links = copies.select(low.alias("a"), place.alias("b")).unionByName(_compared(named, alike, percent, block))
+    kept = counted.withColumn("differs", differs).filter("IF(differs, n_sets > 1, key & 3 = 0)")
+    lows = [F.coalesce("low_doc_id", "first.doc_id").alias("low_doc_id"), F.coalesce("low_start", "first.start").alias("low_start")]
+    with shuffles_removed(docs.sparkSession):
+        found = stored(kept.select("key", *PLACE, "n_sets", "differs", *lows))
+    place, low = F.xxhash64("doc_id", "start"), F.xxhash64("low_doc_id", "low_start")
+    copies = found.filter("NOT differs")
+    alike = found.filter("differs").select("key", "doc_id", "start", "n_sets").distinct()
+    with shuffles_removed(docs.sparkSession):
+        links = stored(_compared(named, alike, percent, block))
+    links = links.unionByName(copies.select(low.alias("a"), place.alias("b")))
     groups = components(links).select(F.col("node").alias("place"), F.col("component").alias("component_id"))
     # the first of equal paragraphs may have no row of its own
     lower = copies.select(F.col("low_doc_id").alias("doc_id"), F.col("low_start").alias("start"))
-    members = found.select(*PLACE).unionByName(lower, allowMissingColumns=True).groupBy("doc_id", "start").agg(F.max("end").alias("end"), F.max("n_words").alias("n_words"))
-    linked = stored(members.withColumn("place", place).join(groups, "place"))
+    known = found.select(*PLACE).unionByName(lower, allowMissingColumns=True)
+    members = known.groupBy("doc_id", "start").agg(F.max("end").alias("end"), F.max("n_words").alias("n_words"))
+    with shuffles_removed(docs.sparkSession):
+        linked = stored(members.withColumn("place", place).join(groups, "place"))
     firsts = linked.groupBy("component_id").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     return (
         linked.join(firsts, "component_id")

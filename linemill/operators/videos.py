@@ -58,11 +58,13 @@ def category_counts(lines: DataFrame) -> DataFrame:
     return c.select(F.explode(categories(F.col("_f"))).alias("category")).groupBy("category").agg(F.count(F.lit(1)).alias("videos"))
 
 
+def _related_ids() -> F.Column:
+    return F.filter(F.slice(F.col("_f"), FIXED_FIELDS + 1, F.lit(1 << 30)), lambda x: x != F.lit(""))
+
+
 def related_links(lines: DataFrame) -> DataFrame:
     """``video_id, related``: distinct links from a kept record to its non-empty related ids."""
-    c = kept_records(lines)
-    related = F.filter(F.slice(F.col("_f"), FIXED_FIELDS + 1, F.lit(1 << 30)), lambda x: x != F.lit(""))
-    return c.select(field(F.col("_f"), 0).alias("video_id"), F.explode(related).alias("related")).distinct()
+    return kept_records(lines).select(field(F.col("_f"), 0).alias("video_id"), F.explode(_related_ids()).alias("related")).distinct()
 
 
 def related_indegree(lines: DataFrame) -> DataFrame:
@@ -72,10 +74,10 @@ def related_indegree(lines: DataFrame) -> DataFrame:
 
 def link_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(nodes(name), edges(src, dst))`` of the related-video graph, self-links dropped."""
-    c = kept_records(lines)
     links = related_links(lines)
     edges = links.filter(F.col("video_id") != F.col("related")).select(F.col("video_id").alias("src"), F.col("related").alias("dst"))
-    nodes = c.select(field(F.col("_f"), 0).alias("name")).unionByName(links.select(F.col("related").alias("name"))).distinct()
+    names = F.concat(F.array(field(F.col("_f"), 0)), _related_ids())
+    nodes = kept_records(lines).select(F.explode(names).alias("name")).distinct()
     return nodes, edges
 
 

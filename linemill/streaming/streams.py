@@ -5,6 +5,10 @@ took), and writes every micro-batch under ``batch_id=<n>`` with overwrite semant
 that is re-run after a crash therefore replaces its own output instead of adding to it, so
 every input line counts exactly once across stops and restarts. Progress lives in the
 checkpoint folder given to each job.
+
+Every stream runs in a session of its own, which has the settings of the given one but for those
+that a stream needs. It is controlled by the query that is returned; ``spark.streams`` of the
+given session does not list it.
 """
 
 from __future__ import annotations
@@ -21,12 +25,18 @@ from linemill.operators import urls as U
 from linemill.operators import videos as V
 from linemill.operators import weblog as W
 from linemill.operators.rows import keep_where
+from linemill.session import session_with
 from linemill.sources.text import decoded_file_name
 
+# Tasks per core that look up the files of a batch. Spark would start one for each file.
+LOOKUPS_PER_CORE = 4
+
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming ``(file_name, line)`` of the text files arriving in ``folder``."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    lookups = LOOKUPS_PER_CORE * spark.sparkContext.defaultParallelism
+    session = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookups)})
+    reader = session.readStream.format("text").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder).select(decoded_file_name().alias("file_name"), F.col("value").alias("line"))

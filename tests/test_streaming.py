@@ -90,6 +90,24 @@ def test_hourly_window_stream_drops_late_lines(spark, scratch):
     assert len(rows) >= 4
 
 
+def _largest_stage(spark, query):
+    """Most tasks of any stage that ``query`` ran."""
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = [tracker.getStageInfo(s) for job in jobs for s in job.stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def test_many_files_are_looked_up_by_few_tasks(spark, scratch):
+    lookups = S.LOOKUPS_PER_CORE * spark.sparkContext.defaultParallelism
+    incoming, out, ck = (os.path.join(scratch, p) for p in ("in", "out", "ck"))
+    for i in range(2 * lookups + 33):
+        _write(incoming, f"{i}.txt", ["a b"])
+    assert _largest_stage(spark, S.word_count_stream(spark, incoming, out, ck)) <= lookups
+    assert {r.word: r.n for r in S.read_word_counts(spark, out).collect()} == {"a": 2 * lookups + 33, "b": 2 * lookups + 33}
+
+
 def test_merges_are_idempotent(spark, scratch):
     rows = [(name, line) for name, lines in FLOW.items() for line in lines]
     lines = spark.createDataFrame(rows, "file_name string, line string")

@@ -31,11 +31,20 @@ from linemill.sources.text import decoded_file_name
 # Tasks per core that look up the files of a batch. Spark would start one for each file.
 LOOKUPS_PER_CORE = 4
 
+# Most partitions of the hourly stream's state, which holds a few open hours. Every task reports on
+# the state of all partitions, so reports grow with the square of their number.
+HOUR_PARTITIONS = 8
 
-def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Streaming ``(file_name, line)`` of the text files arriving in ``folder``."""
-    lookups = LOOKUPS_PER_CORE * spark.sparkContext.defaultParallelism
-    session = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookups)})
+
+def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None, most_partitions: int | None = None) -> DataFrame:
+    """Streaming ``(file_name, line)`` of the text files arriving in ``folder``.
+
+    Shuffles and state of the stream have at most ``most_partitions`` partitions, if given.
+    """
+    conf = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(LOOKUPS_PER_CORE * spark.sparkContext.defaultParallelism)}
+    if most_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(min(most_partitions, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    session = session_with(spark, conf)
     reader = session.readStream.format("text").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -169,7 +178,7 @@ def flow_hourly_window_stream(
 
     Rows: ``hour_start, hour_end, lines, up, down, total``, appended by the file sink.
     """
-    valid = T.valid_traffic(T.classify_traffic(line_stream(spark, folder, files_per_batch)))
+    valid = T.valid_traffic(T.classify_traffic(line_stream(spark, folder, files_per_batch, HOUR_PARTITIONS)))
     valid = valid.filter(F.col("ts").isNotNull())
     hourly = (
         valid.withWatermark("ts", lateness)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from linemill.operators import traffic as T
+from linemill.session import session_with
 from linemill.streaming import merge as M
 from linemill.streaming import streams as S
 
@@ -108,6 +109,15 @@ def test_many_files_are_looked_up_by_few_tasks(spark, scratch):
     assert {r.word: r.n for r in S.read_word_counts(spark, out).collect()} == {"a": 2 * lookups + 33, "b": 2 * lookups + 33}
 
 
+def test_hourly_state_does_not_grow_with_shuffle_partitions(spark, scratch):
+    incoming, out, ck = (os.path.join(scratch, p) for p in ("in", "out", "ck"))
+    _write(incoming, "f.log", [f"{1772323200000 + i * 3_600_000}\tp\tm\tip\t1\t1\t10\t1\t200" for i in range(5)])
+    wide = session_with(spark, {"spark.sql.shuffle.partitions": "40"})
+    assert _largest_stage(spark, S.flow_hourly_window_stream(wide, incoming, out, ck)) <= S.HOUR_PARTITIONS
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "40"
+    assert [r.lines for r in spark.read.parquet(out).collect()] == [1, 1]
+
+
 def test_merges_are_idempotent(spark, scratch):
     rows = [(name, line) for name, lines in FLOW.items() for line in lines]
     lines = spark.createDataFrame(rows, "file_name string, line string")

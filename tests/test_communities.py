@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+from linemill.operators import communities as module
 from linemill.operators.communities import communities, modularity
+from linemill.sources.tables import stored
 
 
 def test_planted_communities_are_recovered_by_every_run(spark):
@@ -38,3 +40,18 @@ def test_a_graph_without_ties(spark):
     nodes = spark.createDataFrame([("a",), ("b",)], "name string")
     edges = spark.createDataFrame([("a", "a")], "person string, friend string")
     assert {tuple(r) for r in communities(nodes, edges).collect()} == {("a", "a", 1, None), ("b", "b", 1, None)}
+
+
+def test_groups_do_not_pass_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(module, "stored", noted)
+    nodes = spark.createDataFrame([(n,) for n in "abcdef"], "name string")
+    edges = spark.createDataFrame([tuple(e) for e in ("ab", "bc", "ca", "de", "ef", "fd", "ad")], "person string, friend string")
+    noted(communities(nodes, edges))
+    assert sum("SortMergeJoin" in p for p in plans) > 3
+    assert not any("Broadcast" in p for p in plans)

flow_totals_stream: keep the text of rejected lines only

Symptom: Each batch is kept in memory with the full text of all its lines while totals and rejected lines are written.
Evidence: The profile shows every file read and parsed once, but the batch is then stored whole, although only rejected lines, about one in 200, are written out as they came.
Fix: Blank the file name and text of usable lines and leave out the time stamp before the parsed batch is kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 553 -> 495 s, shuffle 1.25 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.04 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1706 -> 1484 s, shuffle 7.53 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 34.12 -> 18.09 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 620 -> 504 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -84,7 +84,10 @@ def flow_totals_stream(spark: SparkSession, folder: str, out: str, checkpoint: s
     The current totals are ``read_flow_totals(out)``: the per-batch partial sums added up.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = T.classify_traffic(batch).persist()
+        classified = T.classify_traffic(batch)
+        # both outputs read the parsed batch, but only rejected lines are needed as they came
+        text = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in ("file_name", "line")]
+        classified = classified.select("phone", "up", "down", "reason", *text).persist()
         T.usable_totals(classified).write.mode("overwrite").parquet(_batch_path(out, "totals", batch_id))
         T.rejected_traffic(classified).select("file_name", "line", "reason").write.mode("overwrite").parquet(
             _batch_path(out, "rejected", batch_id)

@@ -46,6 +46,22 @@ def test_flow_totals_stream_survives_restarts(spark, scratch):
     assert [(r.line, r.reason) for r in rejected] == [("x\tcut", "too_few_fields")]
 
 
+def test_flow_totals_stream_keeps_the_text_of_rejected_lines_only(spark, scratch, monkeypatch):
+    incoming, out, ck = (os.path.join(scratch, p) for p in ("in", "out", "ck"))
+    for name, lines in FLOW.items():
+        _write(incoming, name, lines)
+    held, totals = [], T.usable_totals
+
+    def watched(classified):
+        held.extend((r.file_name, r.line) for r in classified.collect() if r.file_name or r.line)
+        return totals(classified)
+
+    monkeypatch.setattr(T, "usable_totals", watched)
+    S.flow_totals_stream(spark, incoming, out, ck).awaitTermination()
+    rejected = spark.read.parquet(os.path.join(out, "rejected")).collect()
+    assert held == [(r.file_name, r.line) for r in rejected] == [("flow-gw000-20260301-00.log", "x\tcut")]
+
+
 def test_word_count_and_route_streams(spark, scratch):
     incoming = os.path.join(scratch, "docs")
     _write(incoming, "a.txt", ["red fox red ", "Red  fox"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from linemill.session import checkpoint_dir, scale_conf
+from linemill.session import build_session, checkpoint_dir, scale_conf, session_with
 
 
 def test_scale_conf_sizes_partitions_from_input():
@@ -17,3 +17,14 @@ def test_scale_conf_sizes_partitions_from_input():
 def test_checkpoint_dir_uses_the_session_setting(spark):
     folder = checkpoint_dir(spark)
     assert folder and folder == spark.sparkContext.getCheckpointDir()
+
+
+def test_another_session_of_one_built_with_settings_of_the_application(spark):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    try:
+        changed = build_session(conf={"spark.checkpoint.dir": f"{folder}-2", "spark.sql.shuffle.partitions": "7"})
+        other = session_with(changed, {"spark.sql.files.openCostInBytes": "5"})
+        assert other.conf.get("spark.sql.shuffle.partitions") == "7"
+        assert other.conf.get("spark.sql.files.openCostInBytes") == "5"
+    finally:
+        build_session(conf={"spark.checkpoint.dir": folder, "spark.sql.shuffle.partitions": "8"})
